@@ -1,10 +1,17 @@
-"""Ledger reports over the exported tables under ``root``."""
+"""Ledger reports and posting over the exported tables under ``root``.
+
+Every function reads the tables it needs with their declared types and
+returns a lazy DataFrame; nothing is collected.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerspark.operators import summary
+from ledgerspark.operators import balances, books, posting, summary
 from ledgerspark.sources import Tables
 
 
@@ -21,3 +28,180 @@ def periodic_summary(spark: SparkSession, root: str) -> DataFrame:
 def opening_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return summary.opening_summary(t.entries, t.books)
+
+
+def book_settings(spark: SparkSession, root: str) -> DataFrame:
+    return books.book_settings(Tables(spark, root).books)
+
+
+def payroll_settings(spark: SparkSession, root: str) -> DataFrame:
+    return books.payroll_settings(Tables(spark, root).books)
+
+
+def chart_of_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return books.chart_of_accounts(Tables(spark, root).accounts)
+
+
+def journal_codes(spark: SparkSession, root: str) -> DataFrame:
+    return books.journal_codes(Tables(spark, root).entries)
+
+
+def default_cost_centres(spark: SparkSession, root: str) -> DataFrame:
+    return books.default_cost_centres(Tables(spark, root).cost_centre_rules)
+
+
+# Book kinds a caller can ask for when choosing books.
+REQUESTABLE_KINDS = ["DC", "DA", "DS", "PAIE", "GI"]
+
+
+def select_books(spark: SparkSession, root: str) -> DataFrame:
+    """Look up every company code of the books, written in lower case, with
+    each requestable kind: exercises the case-folding and kind rules."""
+    b = Tables(spark, root).books
+    requests = b.select(F.lower("company_code").alias("requested_code")).distinct().select(
+        "requested_code",
+        F.explode(F.array(*[F.lit(k) for k in REQUESTABLE_KINDS])).alias("requested_kind"),
+    )
+    return books.select_books(b, requests)
+
+
+def direct_balances(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.direct_balances(t.entries, t.books)
+
+
+def control_balances(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.control_balances(t.entries, t.books)
+
+
+def control_balances_own_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.control_balances(t.entries, t.books, own_prefixes=True)
+
+
+def account_balances(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.account_balances(t.entries, t.books)
+
+
+def account_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.account_totals(t.accounts, t.entries)
+
+
+def voucher_balances(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.voucher_balances(t.entries, t.accounts)
+
+
+def journal_by_account(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.journal_by_account(balances.voucher_balances(t.entries, t.accounts))
+
+
+def last_entry_id(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.last_entry_id(t.entries, t.books)
+
+
+def last_folio_line(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.last_folio_line(balances.posting_months(t.postings), t.entries)
+
+
+def ledger_date_span(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.ledger_date_span(t.entries, t.books)
+
+
+def document_stems(spark: SparkSession, root: str) -> DataFrame:
+    return balances.document_stems(Tables(spark, root).entries)
+
+
+def latest_entry(spark: SparkSession, root: str) -> DataFrame:
+    return balances.latest_entry(Tables(spark, root).entries)
+
+
+def classify_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.classify_accounts(t.entries, t.books)
+
+
+def normalise_postings(spark: SparkSession, root: str) -> DataFrame:
+    return posting.normalise_postings(Tables(spark, root).postings)
+
+
+def reject_closed_periods(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return posting.reject_closed_periods(t.postings, t.books)
+
+
+def apply_cost_centres(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return posting.apply_cost_centres(t.postings, t.cost_centre_rules)
+
+
+def missing_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return posting.missing_accounts(t.postings, t.books, t.accounts)
+
+
+def create_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Chart rows for every account used by the postings and missing from the chart."""
+    t = Tables(spark, root)
+    return posting.create_accounts(t.postings.select("book_id", "account"), t.accounts, t.books)
+
+
+def assign_entry_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return posting.assign_entry_ids(t.postings, t.books, t.entries, t.cost_centre_rules)
+
+
+def assign_folio_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return posting.assign_folio_lines(t.postings, t.books, t.entries)
+
+
+def cost_centre_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return posting.cost_centre_lines(posting.prepared_postings(t.postings, t.books, t.cost_centre_rules))
+
+
+def due_date_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return posting.due_date_lines(posting.prepared_postings(t.postings, t.books, t.cost_centre_rules))
+
+
+def post_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger lines a posting batch emits (E lines and companions)."""
+    t = Tables(spark, root)
+    result = posting.post_entries(t.postings, t.books, t.entries, t.accounts, t.cost_centre_rules)
+    return result.lines.select(*posting.POSTED_COLUMNS)
+
+
+def run_posting(
+    spark: SparkSession, root: str, out_root: str, entered_at: dt.datetime
+) -> posting.PostingResult:
+    """Post the batch under ``root`` and write the outcome under ``out_root``.
+
+    The new lines are written first (that write is the materialisation),
+    then appended from the written copy to ``<out_root>/entries.parquet``
+    partitioned by book; created accounts are appended to the chart copy and
+    refused postings and accounts are written to quarantine tables.
+    """
+    t = Tables(spark, root)
+    result = posting.post_entries(t.postings, t.books, t.entries, t.accounts, t.cost_centre_rules)
+    batch_path = f"{out_root}/posted_lines.parquet"
+    posting.ledger_rows(result.lines, entered_at).write.mode("overwrite").parquet(batch_path)
+    written = spark.read.parquet(batch_path)
+    written.write.mode("append").partitionBy("book_id").parquet(f"{out_root}/entries.parquet")
+    result.created_accounts.write.mode("append").partitionBy("book_id").parquet(f"{out_root}/accounts.parquet")
+    result.rejected.write.mode("overwrite").parquet(f"{out_root}/rejected_postings.parquet")
+    result.refused_accounts.write.mode("overwrite").parquet(f"{out_root}/refused_accounts.parquet")
+    return posting.PostingResult(
+        lines=written,
+        rejected=spark.read.parquet(f"{out_root}/rejected_postings.parquet"),
+        created_accounts=result.created_accounts,
+        refused_accounts=spark.read.parquet(f"{out_root}/refused_accounts.parquet"),
+    )
