@@ -1,0 +1,29 @@
+"""Where jobs that must write intermediate tables put them.
+
+Jobs write under the shared folder the cluster names in
+``spark.checkpoint.dir`` (every executor can read it back).  Only when the
+session has none, as in a local session, a new local folder is made and
+set as the session's checkpoint folder.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set to a new local folder if unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = tempfile.mkdtemp(prefix="ledgerspark-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder name for one run of ``job`` under the checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"

@@ -10,10 +10,13 @@ a renamed or retyped export column fails loudly instead of reading as null.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from ledgerspark.schemas import TABLES
 
+# Columns that written tables are partitioned by.
+PARTITION_COLUMNS = ("book_id",)
+
 
 class SchemaMismatch(ValueError):
     """An exported file's columns or types differ from the declared schema."""
@@ -30,10 +33,17 @@ def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     wanted = {f.name: f.dataType for f in declared.fields}
     missing = sorted(set(wanted) - set(found))
     extra = sorted(set(found) - set(wanted))
+
+    def same_type(name: str) -> bool:
+        # A book_id partition folder carries no type; Spark infers an integer.
+        if name in PARTITION_COLUMNS and isinstance(found[name], IntegralType):
+            return isinstance(wanted[name], IntegralType)
+        return found[name] == wanted[name]
+
     retyped = sorted(
         f"{n}: {found[n].simpleString()} instead of {wanted[n].simpleString()}"
         for n in set(wanted) & set(found)
-        if found[n] != wanted[n]
+        if not same_type(n)
     )
     if missing or extra or retyped:
         raise SchemaMismatch(
