@@ -19,34 +19,38 @@ from pyspark.sql.types import DateType, DecimalType
 from ledgerspark.functions import NO_DATE, month_start, no_date_to_null, pad_left_zeros, remove_spaces
 from ledgerspark.operators.books import PAYROLL_KIND
 
-Z = F.lit(NO_DATE)
 LEAVE_MEASURE = DecimalType(38, 8)
 # Paid-leave provision rate: 10% of the leave pay base.
 PROVISION_RATE = Decimal("0.1")
 DEFAULT_STOPPAGES_SINCE = dt.date(2020, 6, 1)
 
 
+def _none() -> Column:
+    """The "none" date: 1899-12-30, earlier than every real date."""
+    return F.lit(NO_DATE)
+
+
 def _z(c: str) -> Column:
     """Date with null read as "none" (1899-12-30, earlier than all real dates)."""
-    return F.coalesce(F.col(c), Z)
+    return F.coalesce(F.col(c), _none())
 
 
 def _out(c: Column) -> Column:
     """"None" back to null."""
-    return F.when(c == Z, F.lit(None).cast(DateType())).otherwise(c)
+    return F.when(c == _none(), F.lit(None).cast(DateType())).otherwise(c)
 
 
 def roster_entry(e1: Column, x1: Column, e2: Column) -> Column:
     """Effective entry: the second contract's entry when it is later than the
     first entry, or a real date on or after the first exit; else the first entry."""
-    return F.when((e2 > e1) | ((e2 >= x1) & (e2 != Z)), e2).otherwise(e1)
+    return F.when((e2 > e1) | ((e2 >= x1) & (e2 != _none())), e2).otherwise(e1)
 
 
 def roster_exit(e1: Column, x1: Column, e2: Column, x2: Column) -> Column:
     """Effective exit: the first exit while there is no second contract (and
     it is not before the first entry); else a real second exit not before the
     second entry; else none."""
-    return F.when((x1 >= e1) & (e2 == Z), x1).when((x2 >= e2) & (x2 != Z), x2).otherwise(Z)
+    return F.when((x1 >= e1) & (e2 == _none()), x1).when((x2 >= e2) & (x2 != _none()), x2).otherwise(_none())
 
 
 def employee_identities(employees: DataFrame, employee_fields: DataFrame) -> DataFrame:

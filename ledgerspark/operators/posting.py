@@ -319,8 +319,12 @@ def _abs_balance() -> F.Column:
     return to_money(F.abs(F.col("debit") - F.col("credit")))
 
 
-NULL_STRING = F.lit(None).cast(StringType())
-NULL_DATE = F.lit(None).cast(DateType())
+def _null_string() -> F.Column:
+    return F.lit(None).cast(StringType())
+
+
+def _null_date() -> F.Column:
+    return F.lit(None).cast(DateType())
 
 
 def cost_centre_lines(prepared: DataFrame) -> DataFrame:
@@ -342,8 +346,8 @@ def cost_centre_lines(prepared: DataFrame) -> DataFrame:
         F.lit("*").alias("nature"),
         F.lit("P").alias("input_type"),
         F.lit(100).cast(QTY).alias("split_percent"),
-        NULL_STRING.alias("label"),
-        NULL_STRING.alias("voucher"),
+        _null_string().alias("label"),
+        _null_string().alias("voucher"),
     )
 
 
@@ -362,15 +366,15 @@ def due_date_lines(prepared: DataFrame) -> DataFrame:
         F.lit(DUE_DATE_LINE).alias("line_type"),
         F.lit(1).alias("sub_line"),
         "due_date",
-        NULL_DATE.alias("simple_due_date"),
+        _null_date().alias("simple_due_date"),
         F.lit("").alias("label"),
-        NULL_STRING.alias("voucher"),
+        _null_string().alias("voucher"),
         F.lit("").alias("centre"),
         _abs_balance().alias("split_amount"),
-        NULL_STRING.alias("nature"),
-        NULL_STRING.alias("input_type"),
+        _null_string().alias("nature"),
+        _null_string().alias("input_type"),
         F.lit(None).cast(QTY).alias("split_percent"),
-        NULL_STRING.alias("operator"),
+        _null_string().alias("operator"),
         F.lit(0).alias("state"),
     )
 
@@ -415,9 +419,9 @@ def emit_lines(numbered: DataFrame) -> DataFrame:
         F.lit(0).alias("sub_line"),
         F.col("label").alias("label"),
         F.col("voucher").alias("voucher"),
-        NULL_DATE.alias("due_date"),
+        _null_date().alias("due_date"),
         F.col("due_date").alias("simple_due_date"),
-        NULL_STRING.alias("centre"),
+        _null_string().alias("centre"),
         F.col("centre").alias("simple_centre"),
         F.lit(None).cast(MONEY).alias("split_amount"),
         F.lit("").alias("nature"),
@@ -431,17 +435,17 @@ def emit_lines(numbered: DataFrame) -> DataFrame:
         F.lit(1).alias("offset"),
         F.lit(CENTRE_LINE).alias("line_type"),
         F.lit(1).alias("sub_line"),
-        NULL_STRING.alias("label"),
-        NULL_STRING.alias("voucher"),
-        NULL_DATE.alias("due_date"),
-        NULL_DATE.alias("simple_due_date"),
+        _null_string().alias("label"),
+        _null_string().alias("voucher"),
+        _null_date().alias("due_date"),
+        _null_date().alias("simple_due_date"),
         F.col("centre").alias("centre"),
-        NULL_STRING.alias("simple_centre"),
+        _null_string().alias("simple_centre"),
         abs_balance.alias("split_amount"),
         F.lit("*").alias("nature"),
         F.lit("P").alias("input_type"),
         F.lit(100).cast(QTY).alias("split_percent"),
-        NULL_STRING.alias("operator"),
+        _null_string().alias("operator"),
         F.lit(None).cast("int").alias("state"),
         F.lit(None).cast("int").alias("party_flag"),
     )
@@ -450,16 +454,16 @@ def emit_lines(numbered: DataFrame) -> DataFrame:
         F.lit(DUE_DATE_LINE).alias("line_type"),
         F.lit(1).alias("sub_line"),
         F.lit("").alias("label"),
-        NULL_STRING.alias("voucher"),
+        _null_string().alias("voucher"),
         F.col("due_date").alias("due_date"),
-        NULL_DATE.alias("simple_due_date"),
+        _null_date().alias("simple_due_date"),
         F.lit("").alias("centre"),
         F.lit("").alias("simple_centre"),
         abs_balance.alias("split_amount"),
-        NULL_STRING.alias("nature"),
-        NULL_STRING.alias("input_type"),
+        _null_string().alias("nature"),
+        _null_string().alias("input_type"),
         F.lit(None).cast(QTY).alias("split_percent"),
-        NULL_STRING.alias("operator"),
+        _null_string().alias("operator"),
         F.lit(0).alias("state"),
         F.lit(None).cast("int").alias("party_flag"),
     )

@@ -8,6 +8,7 @@ independent checks of the Spark plans.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -18,6 +19,11 @@ def available() -> dict[str, Path]:
     return {p.stem: p for p in sorted(_HERE.rglob("*.sql"))}
 
 
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
 def statement(name: str) -> str:
-    """Text of the reference statement ``name``."""
-    return available()[name].read_text()
+    """Text of the reference statement ``name``; ``{{other}}`` stands for the
+    statement ``other`` as a subquery, so results build on each other."""
+    text = available()[name].read_text()
+    return _INCLUDE.sub(lambda m: "(" + statement(m.group(1)) + ")", text)
