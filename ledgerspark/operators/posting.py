@@ -251,18 +251,35 @@ def prepared_postings(postings: DataFrame, books: DataFrame, cost_centre_rules:
     return centred.withColumn("lines", companion_count(F.col("centre"), F.col("due_date")))
 
 
+def ledger_marks(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """High-water marks of a ledger: (book_id, last_entry_id) and
+    (book_id, journal, period, last_line).  A few rows per book and month,
+    so a long-running poster keeps these instead of rescanning the ledger."""
+    ids = entries.groupBy("book_id").agg(F.max("entry_id").cast("bigint").alias("last_entry_id"))
+    lines = entries.groupBy("book_id", "journal", "period").agg(
+        F.max("folio_line").cast("bigint").alias("last_line")
+    )
+    return ids, lines
+
+
 def number_postings(
     prepared: DataFrame,
-    entries: DataFrame,
+    entries: DataFrame | None,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    marks: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``entry_id`` and ``folio_line`` to prepared postings.
 
     entry_id = book's last id + 1 + lines of the book's earlier postings;
     folio_line = last line of (book, journal, period) + 10 x rank in seq order.
+    The last values come from ``marks`` (see ``ledger_marks``) when given,
+    else from the ledger ``entries``.
     """
-    ids = last_entry_ids(entries, prepared)
-    folios = last_folio_lines(entries, prepared)
+    if marks is None:
+        ids = last_entry_ids(entries, prepared)
+        folios = last_folio_lines(entries, prepared)
+    else:
+        ids, folios = marks
     with_ids = rows_before(
         prepared, ["book_id"], ["seq"], "_lines_before", weight=F.col("lines"), bucket_width=bucket_width
     )
@@ -514,11 +531,12 @@ def emit_lines(numbered: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows(lines: DataFrame, entered_at) -> DataFrame:
+def ledger_rows(lines: DataFrame, entered_at, keep: tuple[str, ...] = ()) -> DataFrame:
     """Emitted lines in the ledger's own columns, ready to append to ``entries``.
 
     ``entered_at`` (a ``datetime`` or Column) is the entry time stamped on
-    accounting lines; companions carry none.
+    accounting lines; companions carry none.  Columns named in ``keep``
+    (such as ``seq``) follow the ledger's columns.
     """
     stamp = F.when(F.col("line_type") == ACCOUNTING_LINE, F.lit(entered_at))
     cols = []
@@ -530,7 +548,7 @@ def ledger_rows(lines: DataFrame, entered_at) -> DataFrame:
         else:
             value = F.lit(None)
         cols.append(value.cast(f.dataType).alias(f.name))
-    return lines.select(*cols)
+    return lines.select(*cols, *keep)
 
 
 def post_entries(
@@ -540,15 +558,17 @@ def post_entries(
     accounts: DataFrame,
     cost_centre_rules: DataFrame,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    marks: tuple[DataFrame, DataFrame] | None = None,
 ) -> PostingResult:
     """Post a batch into many books (see the module docstring).
 
     The caller materialises ``lines`` (write or checkpoint) before appending
     them to the ledger: they are computed from the ledger's maxima, so
-    re-evaluating them after the append would number them again.
+    re-evaluating them after the append would number them again.  ``marks``
+    (see ``ledger_marks``) replaces the scan of ``entries`` for the maxima.
     """
     prepared = prepared_postings(postings, books, cost_centre_rules)
-    numbered = number_postings(prepared, entries, bucket_width)
+    numbered = number_postings(prepared, entries, bucket_width, marks)
     lines = emit_lines(numbered)
     created = create_accounts(prepared.select("book_id", "account"), accounts, books)
     return PostingResult(

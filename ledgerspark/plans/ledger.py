@@ -50,21 +50,6 @@ def default_cost_centres(spark: SparkSession, root: str) -> DataFrame:
     return books.default_cost_centres(Tables(spark, root).cost_centre_rules)
 
 
-# Book kinds a caller can ask for when choosing books.
-REQUESTABLE_KINDS = ["DC", "DA", "DS", "PAIE", "GI"]
-
-
-def select_books(spark: SparkSession, root: str) -> DataFrame:
-    """Look up every company code of the books, written in lower case, with
-    each requestable kind: exercises the case-folding and kind rules."""
-    b = Tables(spark, root).books
-    requests = b.select(F.lower("company_code").alias("requested_code")).distinct().select(
-        "requested_code",
-        F.explode(F.array(*[F.lit(k) for k in REQUESTABLE_KINDS])).alias("requested_kind"),
-    )
-    return books.select_books(b, requests)
-
-
 def direct_balances(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return balances.direct_balances(t.entries, t.books)
