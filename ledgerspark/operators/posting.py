@@ -251,14 +251,23 @@ def prepared_postings(postings: DataFrame, books: DataFrame, cost_centre_rules:
     return centred.withColumn("lines", companion_count(F.col("centre"), F.col("due_date")))
 
 
-def ledger_marks(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ledger_marks(entries: DataFrame, books: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """High-water marks of a ledger: (book_id, last_entry_id) and
-    (book_id, journal, period, last_line).  A few rows per book and month,
-    so a long-running poster keeps these instead of rescanning the ledger."""
-    ids = entries.groupBy("book_id").agg(F.max("entry_id").cast("bigint").alias("last_entry_id"))
-    lines = entries.groupBy("book_id", "journal", "period").agg(
-        F.max("folio_line").cast("bigint").alias("last_line")
+    (book_id, journal, period, last_line), restricted to the ``books``
+    (book_id) given.
+
+    Both come from one aggregate of the ledger by (book, journal, month),
+    combined before its shuffle; the per-book maxima are re-aggregated from
+    those few rows per book, so the ledger is scanned once.  A long-running
+    poster keeps these marks instead of rescanning the ledger.
+    """
+    scoped = entries if books is None else entries.join(books.select("book_id").distinct(), "book_id", "left_semi")
+    per_month = scoped.groupBy("book_id", "journal", "period").agg(
+        F.max("entry_id").cast("bigint").alias("last_entry_id"),
+        F.max("folio_line").cast("bigint").alias("last_line"),
     )
+    ids = per_month.groupBy("book_id").agg(F.max("last_entry_id").alias("last_entry_id"))
+    lines = per_month.select("book_id", "journal", "period", "last_line")
     return ids, lines
 
 
@@ -276,10 +285,8 @@ def number_postings(
     else from the ledger ``entries``.
     """
     if marks is None:
-        ids = last_entry_ids(entries, prepared)
-        folios = last_folio_lines(entries, prepared)
-    else:
-        ids, folios = marks
+        marks = ledger_marks(entries, prepared)
+    ids, folios = marks
     with_ids = rows_before(
         prepared, ["book_id"], ["seq"], "_lines_before", weight=F.col("lines"), bucket_width=bucket_width
     )
