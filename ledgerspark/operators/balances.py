@@ -33,8 +33,12 @@ def direct_balances(entries: DataFrame, books: DataFrame, deduplicated: bool = F
     Lines are first reduced per (book, account, month); only those monthly
     rows meet the books table, so the join never sees individual lines.
     """
+    # book_id and account are never null in a ledger; stating it here makes
+    # the scan the same in every use of these balances (joins downstream
+    # infer the same filters), so their shuffles can be reused.
     monthly = (
         accounting_lines(entries, ["account", "period", "debit", "credit"], deduplicated)
+        .filter(F.col("book_id").isNotNull() & F.col("account").isNotNull())
         .groupBy("book_id", "account", "period")
         .agg(
             F.sum("debit").alias("d"),
@@ -67,12 +71,14 @@ def direct_balances(entries: DataFrame, books: DataFrame, deduplicated: bool = F
 
 
 def _rollup(direct: DataFrame) -> DataFrame:
-    """Direct balances summed by the account's first character ('0' and '9' only)."""
-    c1 = first_char("account")
-    return (
-        direct.filter(c1.isin(SUPPLIER_PREFIX, CUSTOMER_PREFIX))
-        .groupBy("book_id", c1.alias("prefix"))
-        .agg(*[F.sum(m).alias(m) for m in BALANCE_MEASURES])
+    """Direct balances summed by the account's first character.
+
+    Every first character is kept (the caller's join picks the two it
+    needs): a filter on the account here would be pushed below the direct
+    aggregate, and the two uses of ``direct`` in ``account_balances`` would
+    then no longer share its shuffle."""
+    return direct.groupBy("book_id", first_char("account").alias("prefix")).agg(
+        *[F.sum(m).alias(m) for m in BALANCE_MEASURES]
     )
 
 
@@ -111,7 +117,26 @@ def control_balances_from(
             )
         ).alias("side"),
     ).select("book_id", "side.account", "side.prefix")
-    return books_with_sides.join(_rollup(direct), ["book_id", "prefix"], "left").select(
+    # The sides meet the rollup through a union and one aggregate rather than
+    # a join: a join would infer filters that reach the ledger scan under
+    # ``direct`` and stop its shuffle from being shared with other uses.
+    zero_measures = [F.lit(None).cast(direct.schema[m].dataType).alias(m) for m in BALANCE_MEASURES]
+    sides = books_with_sides.select("book_id", "prefix", "account", F.lit(1).alias("_side"), *zero_measures)
+    rolled = _rollup(direct).select(
+        "book_id", "prefix", F.lit(None).cast("string").alias("account"), F.lit(0).alias("_side"),
+        *BALANCE_MEASURES,
+    )
+    combined = (
+        sides.unionByName(rolled)
+        .groupBy("book_id", "prefix")
+        .agg(
+            F.max("_side").alias("_side"),
+            F.max("account").alias("account"),
+            *[F.sum(m).alias(m) for m in BALANCE_MEASURES],
+        )
+        .filter(F.col("_side") == 1)
+    )
+    return combined.select(
         "book_id",
         "account",
         *[_zero_money(m).alias(m) for m in BALANCE_MEASURES[:4]],
