@@ -89,3 +89,22 @@ def test_leave_report_file_bytes(spark, scratch_dir):
     assert first[3] == "12,5" and first[11] == "-3,1" and first[-1] == ""
     second = lines[2].decode("cp1252").split(";")
     assert second[:3] == ["01/02/2020", "  42", "Éloïse Dœ"]
+
+
+def test_run_posting_writes_lines_once_and_quarantines(spark, scratch_dir):
+    import datetime as dt
+
+    from ledgerspark.operators import posting
+    from ledgerspark.plans.ledger import run_posting
+    from ledgerspark.sources import Tables
+
+    root = sf_dir("sf0.001")
+    out = os.path.join(scratch_dir, "posted")
+    result = run_posting(spark, root, out, dt.datetime(2021, 1, 1))
+    appended = spark.read.parquet(f"{out}/entries.parquet")
+    assert appended.count() == result.lines.count()
+    assert appended.groupBy("book_id", "entry_id").count().filter("count > 1").count() == 0
+    t = Tables(spark, root)
+    assert _rows(result.rejected.select("seq")) == _rows(posting.rejected_postings(t.postings, t.books).select("seq"))
+    stamped = appended.filter("line_type = 'E'").select("entered_at").distinct().collect()
+    assert [r.entered_at for r in stamped] == [dt.datetime(2021, 1, 1)]
