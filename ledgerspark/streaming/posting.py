@@ -156,7 +156,13 @@ def start_posting_stream(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        post_micro_batch(batch.sparkSession, batch, batch_id, ledger_root, out_root, clock)
+        # The batch feeds several writes; keep it rather than re-reading its
+        # files for each (a lost cached block is recomputed from the files).
+        kept = batch.persist()
+        try:
+            post_micro_batch(kept.sparkSession, kept, batch_id, ledger_root, out_root, clock)
+        finally:
+            kept.unpersist()
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
