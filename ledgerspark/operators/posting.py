@@ -36,6 +36,7 @@ from ledgerspark.schemas import ACCOUNTS, ENTRIES, MONEY, QTY
 
 OPERATOR = "BOT"
 CLOSED_PERIOD = "closed period"
+INVALID_ACCOUNT = "invalid account number"
 # Defaults of a newly created chart account.
 NEW_ACCOUNT_NEXT_LETTER = "AA"
 
@@ -189,10 +190,15 @@ def chart_rows(created: DataFrame) -> DataFrame:
     )
 
 
-def companion_count(centre: F.Column, due_date: F.Column) -> F.Column:
-    """Lines a posting emits: 2 with a centre or a due date, else 1."""
-    has_companion = (centre != F.lit("")) | ~is_no_date(due_date)
-    return F.when(has_companion, F.lit(2)).otherwise(F.lit(1))
+def companion_count(centre: F.Column, due_date: F.Column, both_companions: bool = False) -> F.Column:
+    """Lines a posting emits: 2 with a centre or a due date, else 1; with
+    ``both_companions``, 3 when it has both."""
+    has_centre = centre != F.lit("")
+    has_due = ~is_no_date(due_date)
+    count = F.when(has_centre | has_due, F.lit(2)).otherwise(F.lit(1))
+    if both_companions:
+        count = F.when(has_centre & has_due, F.lit(3)).otherwise(count)
+    return count
 
 
 def last_entry_ids(entries: DataFrame, book_ids: DataFrame) -> DataFrame:
@@ -243,12 +249,14 @@ class PostingResult:
     refused_accounts: DataFrame
 
 
-def prepared_postings(postings: DataFrame, books: DataFrame, cost_centre_rules: DataFrame) -> DataFrame:
+def prepared_postings(
+    postings: DataFrame, books: DataFrame, cost_centre_rules: DataFrame, both_companions: bool = False
+) -> DataFrame:
     """Accepted postings, normalised, with effective centre and line count."""
     accepted = accepted_postings(postings, books)
     normal = normalise_postings(accepted)
     centred = with_cost_centres(normal, cost_centre_rules)
-    return centred.withColumn("lines", companion_count(F.col("centre"), F.col("due_date")))
+    return centred.withColumn("lines", companion_count(F.col("centre"), F.col("due_date"), both_companions))
 
 
 def ledger_marks(entries: DataFrame, books: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -427,7 +435,7 @@ POSTED_COLUMNS = [
 ]
 
 
-def emit_lines(numbered: DataFrame) -> DataFrame:
+def emit_lines(numbered: DataFrame, both_companions: bool = False) -> DataFrame:
     """Explode numbered postings into ledger lines: the E line at entry_id and
     its companion, if any, at entry_id + 1 with the same folio_line.
 
@@ -494,6 +502,10 @@ def emit_lines(numbered: DataFrame) -> DataFrame:
     lines = F.when(has_centre, F.array(e_line, a_line)).when(has_due, F.array(e_line, t_line)).otherwise(
         F.array(e_line)
     )
+    if both_companions:
+        # The due-date line follows the cost-centre line, at entry_id + 2.
+        t_after_a = t_line.withField("offset", F.lit(2))
+        lines = F.when(has_centre & has_due, F.array(e_line, a_line, t_after_a)).otherwise(lines)
     exploded = numbered.select(
         "book_id",
         "seq",
@@ -566,6 +578,8 @@ def post_entries(
     cost_centre_rules: DataFrame,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
     marks: tuple[DataFrame, DataFrame] | None = None,
+    both_companions: bool = False,
+    reject_invalid_accounts: bool = False,
 ) -> PostingResult:
     """Post a batch into many books (see the module docstring).
 
@@ -573,16 +587,32 @@ def post_entries(
     them to the ledger: they are computed from the ledger's maxima, so
     re-evaluating them after the append would number them again.  ``marks``
     (see ``ledger_marks``) replaces the scan of ``entries`` for the maxima.
+
+    By default a posting with both a centre and a due date gets only its
+    cost-centre line, and a posting on an account number that cannot be
+    created is still posted.  ``both_companions`` writes the due-date line
+    too (after the cost-centre line); ``reject_invalid_accounts`` refuses
+    such postings, which then use no id.
     """
-    prepared = prepared_postings(postings, books, cost_centre_rules)
-    numbered = number_postings(prepared, entries, bucket_width, marks)
-    lines = emit_lines(numbered)
+    prepared = prepared_postings(postings, books, cost_centre_rules, both_companions)
     created = create_accounts(prepared.select("book_id", "account"), accounts, books)
+    refused_accounts = created.filter(~F.col("created")).select(
+        "book_id", "account", F.lit(INVALID_ACCOUNT).alias("reason")
+    )
+    rejected = rejected_postings(postings, books)
+    if reject_invalid_accounts:
+        invalid = refused_accounts.select("book_id", "account")
+        refused_postings = postings.join(
+            prepared.join(invalid, ["book_id", "account"], "left_semi").select("book_id", "seq"),
+            ["book_id", "seq"],
+            "left_semi",
+        ).withColumn("reason", F.lit(INVALID_ACCOUNT))
+        rejected = rejected.unionByName(refused_postings.select(*rejected.columns))
+        prepared = prepared.join(invalid, ["book_id", "account"], "left_anti")
+    numbered = number_postings(prepared, entries, bucket_width, marks)
     return PostingResult(
-        lines=lines,
-        rejected=rejected_postings(postings, books),
+        lines=emit_lines(numbered, both_companions),
+        rejected=rejected,
         created_accounts=chart_rows(created),
-        refused_accounts=created.filter(~F.col("created")).select(
-            "book_id", "account", F.lit("invalid account number").alias("reason")
-        ),
+        refused_accounts=refused_accounts,
     )

@@ -234,3 +234,26 @@ def test_review_notes_numbering(spark):
     assert notes == [(2, "DP-5", "a.pdf"), (3, "DP-6", "b.pdf")]
     counters = {r.cycle: r.last_attachment for r in result.cycles.collect()}
     assert counters["D"] == 6 and counters["A"] == 4
+
+
+def test_posting_options_both_companions_and_invalid_accounts(spark):
+    books = _book(spark)
+    rows = [
+        dict(seq=1, book_id=1, account="60630000", journal="AC", folio=0, entry_date=d("2019-05-22"), label="x",
+             debit=m("5.00"), credit=m("0"), voucher="V", centre="019", due_date=d("2019-06-30")),
+        dict(seq=2, book_id=1, account=" 6063", journal="AC", folio=0, entry_date=d("2019-05-22"), label="x",
+             debit=m("1.00"), credit=m("0"), voucher="V"),
+        dict(seq=3, book_id=1, account="44566000", journal="AC", folio=0, entry_date=d("2019-05-22"), label="x",
+             debit=m("0"), credit=m("6.00"), voucher="V"),
+    ]
+    postings = table(spark, "postings", rows)
+    empty = (table(spark, "entries", []), table(spark, "accounts", []), table(spark, "cost_centre_rules", []))
+    default = posting.post_entries(postings, books, *empty)
+    assert sorted((r.entry_id, r.line_type) for r in default.lines.collect()) == [
+        (1, "E"), (2, "A"), (3, "E"), (4, "E")
+    ]
+    assert [r.account for r in default.refused_accounts.collect()] == [" 6063"]
+    both = posting.post_entries(postings, books, *empty, both_companions=True, reject_invalid_accounts=True)
+    got = sorted((r.entry_id, r.line_type, r.folio_line, r.seq) for r in both.lines.collect())
+    assert got == [(1, "E", 10, 1), (2, "A", 10, 1), (3, "T", 10, 1), (4, "E", 20, 3)]
+    assert [(r.seq, r.reason) for r in both.rejected.collect()] == [(2, posting.INVALID_ACCOUNT)]
