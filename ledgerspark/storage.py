@@ -1,9 +1,9 @@
 """Where jobs that must write intermediate tables put them.
 
 Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir`` (every executor can read it back).  Only when the
-session has none, as in a local session, a new local folder is made and
-set as the session's checkpoint folder.
+``spark.checkpoint.dir``, which every executor and the driver can read. A
+session on one machine may have none and then uses a temporary folder;
+on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -14,13 +14,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+class NoSharedFolder(ValueError):
+    """The cluster's session names no folder that all executors share."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if context.master.split("[")[0] != "local":
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ledgerspark-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
