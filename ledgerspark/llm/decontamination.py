@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import corpus_table, written
+from ledgerspark.llm.tables import corpus_table, text_key, written
 
 WINDOW = 13
 #: A document is contaminated when at least one word in so many is hit.
@@ -83,6 +83,16 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     words never match; repeated items count once, and items without an id
     mark words as hit but aren't counted. Other columns are ignored.
     """
+    return _hits(documents, benchmark, window).drop("text_key")
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of `documents` that aren't contaminated."""
+    found = _hits(documents, benchmark, WINDOW).where("contaminated").select(F.col("text_key").alias("found")).distinct()
+    return documents.join(written(found, "contaminated-texts"), text_key(F.col("text")) == F.col("found"), "left_anti")
+
+
+def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = written(items.withColumn("length", F.least(F.size("words"), F.lit(window))), "benchmark-words")
     lengths = sorted(r.length for r in items.select("length").distinct().collect()) or [window]  # at most `window`
@@ -105,8 +115,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
         .distinct()
     )
 
-    text = F.coalesce("text", F.lit(""))
-    key = F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"), F.length(text).alias("c")).alias("text_key")
+    key = text_key(F.col("text")).alias("text_key")
     scanned = documents.select("doc_id", key, words_of(F.col("text")).alias("words"))
     for n in lengths:
         scanned = with_fingerprints(scanned, n, f"of_{n}")
@@ -152,6 +161,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
         scanned.select("doc_id", "text_key", "n_words")
         .join(written(hit.join(matched, "text_key", "left"), "text-hits"), "text_key", "left")
         .select(
+            "text_key",
             "doc_id",
             "n_words",
             n_hit.alias("n_hit"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.storage import new_work_dir
 
@@ -12,6 +13,12 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def text_key(text: Column) -> Column:
+    """Identifies a text; null is an empty one."""
+    text = F.coalesce(text, F.lit(""))
+    return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"), F.length(text).alias("c"))
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """`df` written once to a new folder in the shared checkpoint folder and
     read back, so that later steps neither repeat its work nor lose it with an
