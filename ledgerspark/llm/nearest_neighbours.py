@@ -20,7 +20,7 @@ from ledgerspark.llm.tables import corpus_table, written
 
 NEIGHBOURS = 10
 #: Vectors in a shard, about; edges of a node; beams while building and searching.
-SHARD_VECTORS, EDGES, BUILD_BEAM, SEARCH_BEAM = 4000, 32, 64, 96
+SHARD_VECTORS, EDGES, BUILD_BEAM, SEARCH_BEAM = 4000, 32, 64, 256
 #: How much closer to a kept neighbour than to the node a dropped one is.
 RELAXED = 1.2
 BATCH = 256
