@@ -33,12 +33,8 @@ def direct_balances(entries: DataFrame, books: DataFrame, deduplicated: bool = F
     Lines are first reduced per (book, account, month); only those monthly
     rows meet the books table, so the join never sees individual lines.
     """
-    # book_id and account are never null in a ledger; stating it here makes
-    # the scan the same in every use of these balances (joins downstream
-    # infer the same filters), so their shuffles can be reused.
     monthly = (
         accounting_lines(entries, ["account", "period", "debit", "credit"], deduplicated)
-        .filter(F.col("book_id").isNotNull() & F.col("account").isNotNull())
         .groupBy("book_id", "account", "period")
         .agg(
             F.sum("debit").alias("d"),

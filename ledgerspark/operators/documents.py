@@ -20,8 +20,7 @@ the same salt.
   order); only those are salted.
 
 Names still taken after salting are numbered: ``_2``, ``_3``... after the
-salt, in source path order.  A name that is taken even then (a stored file
-literally called ``scan_kqd_2.pdf``) is refused, never overwritten.
+salt, in source path order, continuing after the highest number already stored.
 
 Every step is a join or a grouping on (book, name): groups hold files
 that share a name, not a book's files, so a large book does not weigh on
@@ -121,10 +120,11 @@ def store_documents(
     refused rows, and any filing that follows, read it instead of
     re-deriving the names."""
     taken = stored.select("book_id", F.col("file_name").alias("_name"))
+    hashed = files.select("book_id", "source_path", F.md5("content").alias("md5"), "content")
+    # Names are settled without the contents, which are joined back once.
     batch = (
-        files.select("book_id", "source_path", "content")
-        .dropDuplicates(["book_id", "source_path"])
-        .withColumn("md5", F.md5("content"))
+        hashed.groupBy("book_id", "source_path")
+        .agg(F.min("md5").alias("md5"))
         .withColumn("_own", base_name(F.col("source_path")))
         .withColumn("_salt", salt(F.col("source_path"), F.col("md5")))
         .withColumn("file_name", F.lit(None).cast("string"))
@@ -134,25 +134,43 @@ def store_documents(
     if not always_salt:
         # Taken own names fall back to the salted name.
         named = _settle(named, salted, taken.unionByName(_names_of(named)))
-    number = F.row_number().over(
-        Window.partitionBy("book_id", F.col("file_name").isNull(), salted).orderBy("source_path")
-    ) + 1
-    numbered = named.withColumn("_number", number)
-    named = _settle(
-        numbered, salted_name(F.col("_own"), F.col("_salt"), F.col("_number")), taken.unionByName(_names_of(numbered))
-    ).drop("_own", "_salt", "_number")
+    named = _number_taken(named.withColumn("_salted", salted), taken.unionByName(_names_of(named)))
     if materialise:
         checkpoint_root(named.sparkSession)
         named = named.checkpoint()
     refused = named.filter(F.col("file_name").isNull()).select(
         "book_id", "source_path", F.lit(NAME_TAKEN).alias("reason")
     )
-    stored_rows = named.filter(F.col("file_name").isNotNull()).select(
-        "book_id", "file_name", "source_path", "content", "md5"
+    stored_rows = (
+        hashed.join(named.filter(F.col("file_name").isNotNull()), ["book_id", "source_path", "md5"])
+        .dropDuplicates(["book_id", "source_path"])
+        .select("book_id", "file_name", "source_path", "content", "md5")
     )
     return StoredDocuments(stored=stored_rows, refused=refused)
 
 
+def _number_taken(named: DataFrame, taken: DataFrame) -> DataFrame:
+    """Files still without a name get their salted name with a number: from 2,
+    or after the highest number that is taken with that name."""
+    numbered = F.regexp_extract("_name", r"^.+_([0-9]{1,9})(\.[^.]*)?$", 1)
+    plain = F.regexp_replace("_name", r"_[0-9]{1,9}(\.[^.]*)?$", "$1")
+    highest = (
+        taken.filter(numbered != "")
+        .groupBy("book_id", plain.alias("_salted"))
+        .agg(F.max(numbered.try_cast("bigint")).alias("_highest"))
+    )
+    rank = F.row_number().over(
+        Window.partitionBy("book_id", F.col("file_name").isNull(), "_salted").orderBy("source_path")
+    )
+    number = F.greatest(F.coalesce("_highest", F.lit(1)), F.lit(1)) + F.col("_rank")
+    return (
+        named.withColumn("_rank", rank)
+        .join(highest, ["book_id", "_salted"], "left")
+        .withColumn("file_name", F.coalesce("file_name", salted_name(F.col("_own"), F.col("_salt"), number)))
+        .select("book_id", "source_path", "md5", "file_name")
+    )
+
+
 def ingest_entry_documents(files: DataFrame, stored: DataFrame) -> StoredDocuments:
     """Supporting files for ledger lines: stored unchanged, always under a
     salted name."""

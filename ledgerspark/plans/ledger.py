@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import balances, books, posting, summary
 from ledgerspark.sources import Tables
+from ledgerspark.storage import new_work_dir, write_table
 
 
 def journal_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -133,9 +134,16 @@ def missing_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Chart rows for every account used by the postings and missing from the chart."""
+    """Create chart rows for every account used by the postings and missing from
+    the chart: the rows to append and the refused numbers with their reason are
+    written to a new folder; both are returned, told apart by ``created``."""
     t = Tables(spark, root)
-    return posting.create_accounts(t.postings.select("book_id", "account"), t.accounts, t.books)
+    out = new_work_dir(spark, "accounts")
+    made = write_table(posting.create_accounts(t.postings.select("book_id", "account"), t.accounts, t.books), out, "created")
+    posting.chart_rows(made).write.mode("append").partitionBy("book_id").parquet(f"{out}/accounts.parquet")
+    refused = made.filter(~F.col("created")).select("book_id", "account", F.lit(posting.INVALID_ACCOUNT).alias("reason"))
+    write_table(refused, out, "refused_accounts")
+    return made
 
 
 def assign_entry_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -159,9 +167,9 @@ def due_date_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_entries(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger lines a posting batch emits (E lines and companions)."""
-    t = Tables(spark, root)
-    result = posting.post_entries(t.postings, t.books, t.entries, t.accounts, t.cost_centre_rules)
+    """Post the batch into a new folder (see ``run_posting``); return the ledger
+    lines it added (E lines and companions)."""
+    result = run_posting(spark, root, new_work_dir(spark, "posting"), dt.datetime.now())
     return result.lines.select(*posting.POSTED_COLUMNS)
 
 
@@ -178,9 +186,9 @@ def run_posting(
     t = Tables(spark, root)
     result = posting.post_entries(t.postings, t.books, t.entries, t.accounts, t.cost_centre_rules)
     batch_path = f"{out_root}/posted_lines.parquet"
-    posting.ledger_rows(result.lines, entered_at).write.mode("overwrite").parquet(batch_path)
+    posting.ledger_rows(result.lines, entered_at, keep=("seq",)).write.mode("overwrite").parquet(batch_path)
     written = spark.read.parquet(batch_path)
-    written.write.mode("append").partitionBy("book_id").parquet(f"{out_root}/entries.parquet")
+    written.drop("seq").write.mode("append").partitionBy("book_id").parquet(f"{out_root}/entries.parquet")
     result.created_accounts.write.mode("append").partitionBy("book_id").parquet(f"{out_root}/accounts.parquet")
     result.rejected.write.mode("overwrite").parquet(f"{out_root}/rejected_postings.parquet")
     result.refused_accounts.write.mode("overwrite").parquet(f"{out_root}/refused_accounts.parquet")

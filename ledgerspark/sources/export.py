@@ -33,6 +33,7 @@ REPORT_HEADER = [
     "TotalProvision",
 ]
 
+JAVA_CHARSETS = "spark.sql.legacy.javaCharsets"
 REPORT_COLUMNS = ["period", "employee_id", "name"] + LEAVE_COLUMNS
 
 
@@ -62,8 +63,19 @@ def write_leave_report(provision: DataFrame, out_dir: str) -> None:
 
     Rows are hash-partitioned by book so that each book's rows are written
     by one task into one file, sorted within it by period and employee.
-    Needs ``spark.sql.legacy.javaCharsets=true`` for the Windows-1252 encoder.
+    The session's charset setting is widened for the Windows-1252 encoder while
+    the files are written.
     """
+    conf = provision.sparkSession.conf
+    charsets = conf.get(JAVA_CHARSETS, "false")
+    conf.set(JAVA_CHARSETS, "true")
+    try:
+        _write_files(provision, out_dir)
+    finally:
+        conf.set(JAVA_CHARSETS, charsets)
+
+
+def _write_files(provision: DataFrame, out_dir: str) -> None:
     text = _as_text(provision)
     renamed = (
         text.repartition("book_id")

@@ -1,10 +1,9 @@
 """Loading exported tables: typed, "no date" values nulled, repeated export
 rows kept once, written partitioned by book.
 
-Files are range-partitioned on (book_id, row key) before the partitioned
-write: small books land in one file each while a very large book is split
-across several tasks, so neither the file count nor one task's share grows
-with the number of books or the size of the largest one.
+Rows are rebalanced by book before the partitioned write: small books land in
+one file each while Spark splits a very large one by size, so no task's share
+grows with the number of books or the size of the largest one.
 """
 
 from __future__ import annotations
@@ -15,33 +14,16 @@ from ledgerspark.functions import null_no_dates
 from ledgerspark.schemas import LEDGER_TABLES, PAYROLL_TABLES
 from ledgerspark.sources.tables import read_table, table_path
 
-# Columns that order each table's rows within a book, for range partitioning.
-ROW_KEYS = {
-    "entries": ["entry_id"],
-    "books": [],
-    "accounts": ["account"],
-    "journal_totals": ["journal", "period", "folio"],
-    "postings": ["seq"],
-    "cost_centre_rules": ["seq"],
-    "employees": ["seq"],
-    "employee_fields": ["employee_id"],
-    "payslips": ["period", "employee_id"],
-    "stoppages": ["employee_id", "start_date"],
-}
-
-
 def clean_table(df: DataFrame) -> DataFrame:
     """"No date" values nulled in every date column and exact repeated rows
     kept once (rows differing in any column are all kept)."""
     return null_no_dates(df).distinct()
 
 
-def write_by_book(spark: SparkSession, df: DataFrame, name: str, out_root: str) -> None:
+def write_by_book(df: DataFrame, name: str, out_root: str) -> None:
     """Write ``df`` as ``<out_root>/<name>.parquet`` partitioned by book_id."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["book_id"] + ROW_KEYS.get(name, [])
     (
-        df.repartitionByRange(parts, *keys)
+        df.hint("rebalance", "book_id")
         .write.mode("overwrite")
         .partitionBy("book_id")
         .parquet(table_path(out_root, name))
@@ -53,7 +35,7 @@ def load_tables(spark: SparkSession, root: str, out_root: str, names: tuple[str,
     from ``out_root`` (so later steps start from the written copy)."""
     for name in names:
         cleaned = clean_table(read_table(spark, root, name, validate=True))
-        write_by_book(spark, cleaned, name, out_root)
+        write_by_book(cleaned, name, out_root)
     return {name: read_table(spark, out_root, name) for name in names}
 
 

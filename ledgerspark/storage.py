@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoSharedFolder(ValueError):
@@ -34,3 +34,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder name for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def write_table(df: DataFrame, out_root: str, name: str) -> DataFrame:
+    """``df`` written as ``<out_root>/<name>.parquet`` and read back."""
+    path = f"{out_root}/{name}.parquet"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

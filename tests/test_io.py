@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from tables import sf_dir
 from ledgerspark.operators import maintenance
 from ledgerspark.operators.payroll import LEAVE_COLUMNS, LEAVE_MEASURE
 from ledgerspark.plans.loading import run_sql

@@ -11,7 +11,7 @@ import inspect
 
 import pytest
 
-from conftest import sf_dir
+from tables import sf_dir
 
 PLAN_MODULES = ["ledger", "maintenance", "payroll", "review", "loading"]
 # Jobs that write their outputs as they run; their plans are checked by their own tests.

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from tables import sf_dir
 from ledgerspark.operators import maintenance, posting, summary
 from ledgerspark.sources import Tables
 

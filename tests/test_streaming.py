@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from tables import sf_dir
 from ledgerspark.operators import posting
 from ledgerspark.sources import Tables
 from ledgerspark.streaming import posting as stream
