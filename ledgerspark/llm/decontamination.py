@@ -88,8 +88,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `documents` that aren't contaminated."""
-    found = _hits(documents, benchmark, WINDOW).where("contaminated").select(F.col("text_key").alias("found")).distinct()
-    return documents.join(written(found, "contaminated-texts"), text_key(F.col("text")) == F.col("found"), "left_anti")
+    found = _hits(documents, benchmark, WINDOW).where("contaminated").select(F.col("text_key").alias("__found")).distinct()
+    return documents.join(written(found, "contaminated-texts"), text_key(F.col("text")) == F.col("__found"), "left_anti")
 
 
 def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:

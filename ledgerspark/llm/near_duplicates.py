@@ -199,13 +199,13 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """`documents` with one row of each class of near-duplicates."""
-    kept = near_duplicate_classes(documents).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text"))
+    kept = near_duplicate_classes(documents).where("kept").select(F.col("doc_id").alias("__kept_id"), F.col("text_key").alias("__kept_text"))
     kept = written(kept, "kept-documents")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("near_text_key") == F.col("kept_text"))
-    keyed = documents.withColumn("near_text_key", text_key(F.col("text")))
-    repeated = written(keyed.groupBy("doc_id", "near_text_key").count().where("count > 1").drop("count"), "repeated-rows")
-    again = keyed["doc_id"].eqNullSafe(repeated["doc_id"]) & (keyed["near_text_key"] == repeated["near_text_key"])
-    once = keyed.join(repeated, again, "left_anti").unionByName(keyed.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "near_text_key"]))
+    same = F.col("doc_id").eqNullSafe(F.col("__kept_id")) & (F.col("__text_key") == F.col("__kept_text"))
+    keyed = documents.withColumn("__text_key", text_key(F.col("text")))
+    repeated = written(keyed.groupBy("doc_id", "__text_key").count().where("count > 1").drop("count"), "repeated-rows")
+    again = keyed["doc_id"].eqNullSafe(repeated["doc_id"]) & (keyed["__text_key"] == repeated["__text_key"])
+    once = keyed.join(repeated, again, "left_anti").unionByName(keyed.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "__text_key"]))
     return once.join(kept, same, "left_semi").select(*documents.columns)
 
 

@@ -164,9 +164,9 @@ def secret_findings(documents: DataFrame, labels: DataFrame | None = None) -> Da
 def mask_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """`documents` with every secret value of `findings` replaced by MASK, and
     n_chars, where there is one, counted anew. No row is dropped."""
-    secrets = findings.where("is_secret").groupBy(F.col("doc_id").alias("found_in")).agg(F.array_sort(F.collect_set("value")).alias("secret_values"))
-    text = F.aggregate(F.coalesce("secret_values", F.array().cast("array<string>")), F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))
-    masked = documents.join(secrets, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").withColumn("text", text)
+    secrets = findings.where("is_secret").groupBy(F.col("doc_id").alias("__found_in")).agg(F.array_sort(F.collect_set("value")).alias("__secret_values"))
+    text = F.aggregate(F.coalesce("__secret_values", F.array().cast("array<string>")), F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))
+    masked = documents.join(secrets, F.col("doc_id").eqNullSafe(F.col("__found_in")), "left").withColumn("text", text)
     if "n_chars" in documents.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return masked.select(*documents.columns)
