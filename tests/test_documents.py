@@ -8,7 +8,6 @@ import os
 import re
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from ledgerspark.operators import directory, documents
 from ledgerspark.sources.files import read_book_files
