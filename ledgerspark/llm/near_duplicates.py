@@ -3,9 +3,11 @@
 A text's k-mers are its runs of five words, labelled by their occurrence so
 that repeated ones differ. For each of several hash functions the sketch takes
 the few least k-mers and keeps them in text order; texts that share such a
-tuple are candidates. They are verified by a banded alignment of their k-mers:
-two texts are near-duplicates if the aligned k-mers are at least SIMILARITY of
-all distinct ones. Classes are the connected components of these links.
+tuple are candidates. Short texts, whose near copies differ by one k-mer at
+most, are also found by all their k-mers and by all but one. Candidates are
+verified by a banded alignment: two texts are near-duplicates if the aligned
+k-mers are at least SIMILARITY of all distinct ones. Classes are the connected
+components of these links.
 
 Equal texts are sketched into one node. Inside a bucket of candidates, all are
 first compared with one member chosen at random; only those that this leaves in
@@ -32,6 +34,8 @@ KMER_WORDS, SIMILARITY = 5, 0.8
 #: Hash functions, and least k-mers that each keeps. Texts at SIMILARITY share
 #: a tuple with probability 1 - (1 - 0.8**6)**32, over 0.9999.
 HASHES, LEAST = 32, 6
+#: Two texts of up to so many k-mers at SIMILARITY differ by one k-mer at most.
+SHORT = 9
 TEXTS = 256
 WORD = re.compile(r"\w+")
 _RANDOM = np.random.default_rng(11).integers(1, 2**63, (3, max(HASHES, KMER_WORDS)), dtype=np.uint64) | np.uint64(1)
@@ -77,16 +81,25 @@ def kmers(text: str | None) -> np.ndarray:
     return out
 
 
+def _sequence(labelled: np.ndarray) -> np.uint64:
+    """A hash of k-mers in their order."""
+    return (_mixed(labelled) * _RANDOM[0, 0] ** np.arange(1, len(labelled) + 1, dtype=np.uint64)).sum()
+
+
 def sketch(labelled: np.ndarray) -> np.ndarray:
-    """For each hash function, a hash of the least k-mers in text order."""
+    """For each hash function, a hash of the least k-mers in text order; of a
+    short text also those of all its k-mers and of all but each one."""
     least = min(LEAST, len(labelled))
     out = np.empty(HASHES, np.uint64)
     for i in range(HASHES):
         hashed = (labelled ^ _RANDOM[1, i]) * _RANDOM[2, i]
         hashed ^= hashed >> np.uint64(32)
         places = np.sort(np.argpartition(hashed, least - 1)[:least])
-        out[i] = (_mixed(labelled[places]) * _RANDOM[0, 0] ** np.arange(1, least + 1, dtype=np.uint64)).sum()
-    return out.view(np.int64)
+        out[i] = _sequence(labelled[places])
+    if len(labelled) <= SHORT:
+        fewer = [np.delete(labelled, i) for i in range(len(labelled))] if len(labelled) > 1 / (1 - SIMILARITY) - 1 else []
+        out = np.append(out, np.array([_sequence(k) for k in [labelled, *fewer]], np.uint64))
+    return np.unique(out).view(np.int64)
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -166,9 +179,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     rows = _sketched(documents)
     nodes = rows.groupBy("text_key").agg(F.min("row").alias("node"))
     texts = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    buckets = texts.select(F.col("row").alias("node"), "n_kmers", F.posexplode("tuples").alias("hash", "tuple"))
-    shared = buckets.groupBy("hash", "tuple").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "hash")).alias("chosen")).where("n > 1")
-    buckets = written(buckets.join(shared, ["hash", "tuple"]), "candidate-buckets")
+    buckets = texts.select(F.col("row").alias("node"), "n_kmers", F.explode("tuples").alias("tuple"))
+    shared = buckets.groupBy("tuple").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "tuple")).alias("chosen")).where("n > 1")
+    buckets = written(buckets.join(shared, "tuple"), "candidate-buckets")
 
     pairs = buckets.where("node != chosen").select(F.greatest("node", "chosen").alias("a"), F.least("node", "chosen").alias("b")).distinct()
     links = written(_verified(pairs, texts), "near-links")
@@ -176,12 +189,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     # What this leaves in different classes of one bucket is compared with each other.
     placed = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("hash", "tuple").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = written(placed.join(split.select("hash", "tuple"), ["hash", "tuple"], "left_semi"), "split-buckets")
+    split = placed.groupBy("tuple").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed = written(placed.join(split.select("tuple"), "tuple", "left_semi"), "split-buckets")
     close = (F.col("x.n_kmers") >= SIMILARITY * F.col("y.n_kmers")) & (F.col("y.n_kmers") >= SIMILARITY * F.col("x.n_kmers"))
     rest = placed.alias("x").join(
         placed.alias("y"),
-        (F.col("x.hash") == F.col("y.hash")) & (F.col("x.tuple") == F.col("y.tuple")) & (F.col("x.component") > F.col("y.component")) & close,
+        (F.col("x.tuple") == F.col("y.tuple")) & (F.col("x.component") > F.col("y.component")) & close,
     )
     rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
     more = written(_verified(rest.join(pairs, ["a", "b"], "left_anti"), texts), "near-links")

@@ -166,6 +166,13 @@ def test_near_duplicate_classes(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([1, 4, 6, 7, None, 8, 9, 10], key=str)
 
 
+def test_short_near_copies_share_a_class(spark):
+    texts = [(10 * n + more, " ".join(prose(n, 20).split()[: n + more])) for n in range(7, 15) for more in (0, 1)]
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    # Texts of n words have n - 4 k-mers; one more word keeps 4 of 5, but only 3 of 4.
+    assert all((classes[10 * n + 1] == 10 * n) == (n >= 8) for n in range(7, 15))
+
+
 def test_main_text_of_pages(spark):
     page = lambda k, body: f"<html><head><title>t</title></head><body><nav><a href=x>Home page</a></nav><div class='post-{k}'>{body}</div><div class=comments><p>{prose(k, 60)}</p></div><footer>end</footer>"
     pages = [(k, "http://a.example/x", page(k, f"<h1>T{k}</h1><p>{prose(k, 30)} &amp; more<br>text<p>Last <b>one</b>.</p><script>var x='</p>'</script>")) for k in range(5)]
