@@ -12,7 +12,9 @@ components of these links.
 Equal texts are sketched into one node. Inside a bucket of candidates, all are
 first compared with one member chosen at random; only those that this leaves in
 different classes are compared with each other, so a large group of copies
-costs few comparisons and no link between classes is lost.
+costs few comparisons and no link between classes is lost. Where a common
+passage puts many unlike texts in a bucket, only those are compared that share
+one of their rarest k-mers, as any two texts at SIMILARITY must.
 """
 
 from __future__ import annotations
@@ -36,6 +38,12 @@ KMER_WORDS, SIMILARITY = 5, 0.8
 HASHES, LEAST = 32, 6
 #: Two texts of up to so many k-mers at SIMILARITY differ by one k-mer at most.
 SHORT = 9
+#: Hashes held at once while a text is sketched, about.
+HASHED_TOGETHER = 1 << 20
+#: Buckets with more pairs than this for each text are searched by rare k-mers.
+PAIRS_EACH = 16
+#: Counters of k-mers, which tell rare from common ones.
+COUNTERS = 1 << 20
 TEXTS = 256
 WORD = re.compile(r"\w+")
 _RANDOM = np.random.default_rng(11).integers(1, 2**63, (3, max(HASHES, KMER_WORDS)), dtype=np.uint64) | np.uint64(1)
@@ -81,25 +89,26 @@ def kmers(text: str | None) -> np.ndarray:
     return out
 
 
-def _sequence(labelled: np.ndarray) -> np.uint64:
-    """A hash of k-mers in their order."""
-    return (_mixed(labelled) * _RANDOM[0, 0] ** np.arange(1, len(labelled) + 1, dtype=np.uint64)).sum()
+def _sequences(labelled: np.ndarray) -> np.ndarray:
+    """A hash of each row of k-mers in their order."""
+    return (_mixed(labelled) * _RANDOM[0, 0] ** np.arange(1, labelled.shape[-1] + 1, dtype=np.uint64)).sum(axis=-1)
 
 
 def sketch(labelled: np.ndarray) -> np.ndarray:
     """For each hash function, a hash of the least k-mers in text order; of a
     short text also those of all its k-mers and of all but each one."""
-    least = min(LEAST, len(labelled))
-    out = np.empty(HASHES, np.uint64)
-    for i in range(HASHES):
-        hashed = (labelled ^ _RANDOM[1, i]) * _RANDOM[2, i]
+    least, at_once = min(LEAST, len(labelled)), max(1, HASHED_TOGETHER // len(labelled))
+    out = []
+    for i in range(0, HASHES, at_once):
+        hashed = (labelled ^ _RANDOM[1, i : i + at_once, None]) * _RANDOM[2, i : i + at_once, None]
         hashed ^= hashed >> np.uint64(32)
-        places = np.sort(np.argpartition(hashed, least - 1)[:least])
-        out[i] = _sequence(labelled[places])
+        places = np.sort(np.argpartition(hashed, least - 1, axis=1)[:, :least], axis=1)
+        out.append(_sequences(labelled[places]))
     if len(labelled) <= SHORT:
-        fewer = [np.delete(labelled, i) for i in range(len(labelled))] if len(labelled) > 1 / (1 - SIMILARITY) - 1 else []
-        out = np.append(out, np.array([_sequence(k) for k in [labelled, *fewer]], np.uint64))
-    return np.unique(out).view(np.int64)
+        out.append(_sequences(labelled[None]))
+        if len(labelled) - 1 >= SIMILARITY * len(labelled):
+            out.append(_sequences(np.array([np.delete(labelled, i) for i in range(len(labelled))])))
+    return np.unique(np.concatenate(out)).view(np.int64)
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -167,6 +176,61 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "kmers_a", "kmers_b").mapInArrow(check, "a long, b long")
 
 
+def _counted(texts: DataFrame) -> np.ndarray:
+    """How often the k-mers of each counter occur in `texts`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            kmers = [_distinct(k) for k in batch.column("kmers")]
+            counts += np.bincount(np.concatenate(kmers) % COUNTERS, minlength=COUNTERS) if kmers else 0
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], ["counter", "n"])
+
+    # At most COUNTERS rows, however many texts there are.
+    found = texts.select("kmers").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _sharing_rare_kmers(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of `texts` (row, component, kmers) in different components
+    that can be near-duplicates. With k-mers in one order for all texts, the
+    rarest first, two texts that share `needed` k-mers have their first common
+    one before the last `needed` - 1 of each."""
+    counts = texts.sparkSession.sparkContext.broadcast(_counted(texts))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                part, kept = batch.slice(start, TEXTS), []
+                sizes = np.zeros(part.num_rows, np.int64)
+                for i, stored in enumerate(part.column("kmers")):
+                    kmers = _distinct(stored)
+                    sizes[i] = len(kmers)
+                    order = np.lexsort((kmers, counts.value[kmers % COUNTERS]))
+                    kept.append(kmers[order[: len(kmers) - int(np.ceil(SIMILARITY * len(kmers) - 1e-9)) + 1]])
+                owner = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
+                of_text = [part.column(c).take(pa.array(owner)) for c in ("row", "component")]
+                places = np.concatenate([np.arange(len(k)) for k in kept])
+                columns = [*of_text, pa.array(sizes[owner]), pa.array(places), pa.array(np.concatenate(kept).astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "component", "size", "at", "kmer"])
+
+    rare = texts.select("row", "component", "kmers").mapInArrow(rarest, "node long, component long, size long, at long, kmer long")
+    rare = written(rare, "rare-kmers")
+    share = SIMILARITY / (1 + SIMILARITY)
+    # The shorter text of a pair has its first common k-mer still earlier.
+    shorter = rare.where(F.col("size") - F.col("at") >= 2 * share * F.col("size") - 1e-6)
+    needed = share * (F.col("x.size") + F.col("y.size")) - 1e-6
+    longer = F.struct("x.size", "x.node") > F.struct("y.size", "y.node")
+    fits = (F.col("x.size") - F.col("x.at") >= needed) & (F.col("y.size") - F.col("y.at") >= needed)
+    pairs = rare.alias("x").join(
+        shorter.alias("y"), (F.col("x.kmer") == F.col("y.kmer")) & (F.col("x.component") != F.col("y.component")) & longer & fits
+    )
+    return pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """Per row of `documents` (doc_id, text): doc_id, class_id (the least
     doc_id of its class), class_size (rows) and kept (true for one row of each
@@ -189,14 +253,20 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     # What this leaves in different classes of one bucket is compared with each other.
     placed = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("tuple").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = written(placed.join(split.select("tuple"), "tuple", "left_semi"), "split-buckets")
-    close = (F.col("x.n_kmers") >= SIMILARITY * F.col("y.n_kmers")) & (F.col("y.n_kmers") >= SIMILARITY * F.col("x.n_kmers"))
-    rest = placed.alias("x").join(
-        placed.alias("y"),
-        (F.col("x.tuple") == F.col("y.tuple")) & (F.col("x.component") > F.col("y.component")) & close,
+    members = placed.groupBy("tuple", "component").count().groupBy("tuple").agg(
+        F.sum("count").alias("members"), F.sum(F.col("count") * F.col("count").cast("double")).alias("settled")
     )
-    rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    unsettled = (F.col("members") * F.col("members").cast("double") - F.col("settled")) / 2
+    split = members.where(unsettled > 0).select("tuple", (unsettled > PAIRS_EACH * F.col("members")).alias("crowded"))
+    placed = written(placed.join(split, "tuple"), "split-buckets")
+    few = placed.where("NOT crowded")
+    close = (F.col("x.n_kmers") >= SIMILARITY * F.col("y.n_kmers")) & (F.col("y.n_kmers") >= SIMILARITY * F.col("x.n_kmers"))
+    rest = few.alias("x").join(few.alias("y"), (F.col("x.tuple") == F.col("y.tuple")) & (F.col("x.component") > F.col("y.component")) & close)
+    rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
+    crowded = placed.where("crowded").select(F.col("node").alias("row"), "component").distinct()
+    if not crowded.isEmpty():
+        rest = rest.unionAll(_sharing_rare_kmers(texts.join(crowded, "row")))
+    rest = rest.distinct()
     more = written(_verified(rest.join(pairs, ["a", "b"], "left_anti"), texts), "near-links")
     if not more.isEmpty():
         classes = connected(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))

@@ -173,6 +173,14 @@ def test_short_near_copies_share_a_class(spark):
     assert all((classes[10 * n + 1] == 10 * n) == (n >= 8) for n in range(7, 15))
 
 
+def test_near_copies_are_found_among_texts_with_a_common_passage(spark):
+    passage = prose(99, 60)
+    texts = [(k, f"{passage} {prose(k + 100, 18)}") for k in range(120)]
+    texts += [(1000 + k, f"{passage} {prose(k + 100, 18)} more") for k in range(0, 120, 7)]
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert classes == {i: i % 1000 for i, _ in texts}
+
+
 def test_main_text_of_pages(spark):
     page = lambda k, body: f"<html><head><title>t</title></head><body><nav><a href=x>Home page</a></nav><div class='post-{k}'>{body}</div><div class=comments><p>{prose(k, 60)}</p></div><footer>end</footer>"
     pages = [(k, "http://a.example/x", page(k, f"<h1>T{k}</h1><p>{prose(k, 30)} &amp; more<br>text<p>Last <b>one</b>.</p><script>var x='</p>'</script>")) for k in range(5)]
