@@ -1,17 +1,19 @@
-"""The paid-leave provision report in the firm's spreadsheet format.
+"""Text files for people outside: the paid-leave provision report in the firm's
+spreadsheet format, and the accounting entries that tax auditors require.
 
-One semicolon-separated text file per payroll book, Windows-1252 encoded,
+The leave report is one semicolon-separated text file per payroll book, Windows-1252 encoded,
 with a French header line, dates as dd/MM/yyyy and numbers with a decimal
 comma.  Fields are written as they are: no quoting, no trimming.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import format_decimal_comma
 from ledgerspark.operators.payroll import LEAVE_COLUMNS
+from ledgerspark.schemas import MONEY
 
 # Header of the report file, one name per column, in column order.
 REPORT_HEADER = [
@@ -98,3 +100,55 @@ def _write_files(provision: DataFrame, out_dir: str) -> None:
         .option("nullValue", "")
         .csv(out_dir)
     )
+
+
+# The 18 fields of the accounting-entries file, in their official order, and
+# the columns that fill them; fields without a column stay empty.
+AUDIT_FIELDS = {
+    "JournalCode": "journal",
+    "JournalLib": "journal",
+    "EcritureNum": "entry_number",
+    "EcritureDate": "entry_date",
+    "CompteNum": "general_account",
+    "CompteLib": "general_label",
+    "CompAuxNum": "party_account",
+    "CompAuxLib": "party_label",
+    "PieceRef": "voucher",
+    "PieceDate": "entry_date",
+    "EcritureLib": "label",
+    "Debit": "debit",
+    "Credit": "credit",
+    "EcritureLet": None,
+    "DateLet": None,
+    "ValidDate": "entry_date",
+    "Montantdevise": None,
+    "Idevise": None,
+}
+
+
+def write_audit_files(lines: DataFrame, out_dir: str) -> None:
+    """Write one tab-separated file per book under ``out_dir/book_id=<id>/``, in
+    order of entry number, with a header line.
+
+    Dates are yyyyMMdd and amounts have a decimal comma. Tabs and line breaks
+    inside values become spaces. A book's file is written by one task, which
+    sorts its lines on disk where they don't fit in memory.
+    """
+    types = {f.name: f.dataType.typeName() for f in lines.schema.fields}
+
+    def field(name: str | None) -> Column:
+        if name is None:
+            return F.lit("")
+        if types[name] == "date":
+            return F.date_format(name, "yyyyMMdd")
+        if types[name] == "decimal":
+            return F.translate(F.col(name).cast(MONEY).cast("string"), ".", ",")
+        return F.regexp_replace(F.col(name).cast("string"), r"[\t\r\n\x0B\f\u0085\u2028\u2029]", " ")
+
+    values = [F.coalesce(field(name), F.lit("")) for name in AUDIT_FIELDS.values()]
+    rows = lines.select("book_id", "entry_number", "entry_id", F.concat_ws("\t", *values).alias("value"))
+    headers = lines.select("book_id").distinct().select(
+        "book_id", F.lit(0).cast("long").alias("entry_number"), F.lit(None).cast("long").alias("entry_id"), F.lit("\t".join(AUDIT_FIELDS)).alias("value")
+    )
+    ordered = headers.unionByName(rows).repartition("book_id").sortWithinPartitions("book_id", "entry_number", "entry_id")
+    ordered.select("book_id", "value").write.partitionBy("book_id").text(out_dir)

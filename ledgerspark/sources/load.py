@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.functions import null_no_dates
 from ledgerspark.schemas import LEDGER_TABLES, PAYROLL_TABLES
+from ledgerspark.sources.delimited import read_delimited
 from ledgerspark.sources.tables import read_table, table_path
 
+
 def clean_table(df: DataFrame) -> DataFrame:
     """"No date" values nulled in every date column and exact repeated rows
     kept once (rows differing in any column are all kept)."""
@@ -30,18 +32,19 @@ def write_by_book(df: DataFrame, name: str, out_root: str) -> None:
     )
 
 
-def load_tables(spark: SparkSession, root: str, out_root: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+def load_tables(spark: SparkSession, root: str, out_root: str, names: tuple[str, ...], delimited: bool = False) -> dict[str, DataFrame]:
     """Validate, clean and write each named table; return them read back
-    from ``out_root`` (so later steps start from the written copy)."""
+    from ``out_root`` (so later steps start from the written copy). With
+    ``delimited`` the tables under ``root`` are delimited text, not Parquet."""
     for name in names:
-        cleaned = clean_table(read_table(spark, root, name, validate=True))
-        write_by_book(cleaned, name, out_root)
+        table = read_delimited(spark, root, name) if delimited else read_table(spark, root, name, validate=True)
+        write_by_book(clean_table(table), name, out_root)
     return {name: read_table(spark, out_root, name) for name in names}
 
 
-def load_ledger_tables(spark: SparkSession, root: str, out_root: str) -> dict[str, DataFrame]:
+def load_ledger_tables(spark: SparkSession, root: str, out_root: str, delimited: bool = False) -> dict[str, DataFrame]:
     """Load entries, books, accounts, journal_totals, postings and cost-centre rules."""
-    return load_tables(spark, root, out_root, LEDGER_TABLES)
+    return load_tables(spark, root, out_root, LEDGER_TABLES, delimited)
 
 
 def load_payroll_tables(spark: SparkSession, root: str, out_root: str) -> dict[str, DataFrame]:

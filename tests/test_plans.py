@@ -13,7 +13,7 @@ import pytest
 
 from tables import sf_dir
 
-PLAN_MODULES = ["ledger", "maintenance", "payroll", "review", "loading"]
+PLAN_MODULES = ["ledger", "maintenance", "payroll", "review", "loading", "year_end"]
 # Jobs that write their outputs as they run; their plans are checked by their own tests.
 WRITING = {"load_ledger_tables", "load_payroll_tables"}
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"]
