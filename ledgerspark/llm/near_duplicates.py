@@ -42,6 +42,8 @@ SHORT = 9
 HASHED_TOGETHER = 1 << 20
 #: Buckets with more pairs than this for each text are searched by rare k-mers.
 PAIRS_EACH = 16
+#: Texts chosen for comparison among buckets that hold the same texts.
+CHOICES = 4
 #: Counters of k-mers, which tell rare from common ones.
 COUNTERS = 1 << 20
 TEXTS = 256
@@ -244,10 +246,14 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     nodes = rows.groupBy("text_key").agg(F.min("row").alias("node"))
     texts = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     buckets = texts.select(F.col("row").alias("node"), "n_kmers", F.explode("tuples").alias("tuple"))
-    shared = buckets.groupBy("tuple").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "tuple")).alias("chosen")).where("n > 1")
-    buckets = written(buckets.join(shared, "tuple"), "candidate-buckets")
-
-    pairs = buckets.where("node != chosen").select(F.greatest("node", "chosen").alias("a"), F.least("node", "chosen").alias("b")).distinct()
+    # Buckets of the same texts mostly choose the same ones, so few pairs differ.
+    turn = F.xxhash64("node", F.pmod("tuple", F.lit(CHOICES)))
+    shared = buckets.groupBy("tuple").agg(F.count("*").alias("n"), F.min_by(F.struct("node", "n_kmers"), turn).alias("chosen")).where("n > 1")
+    buckets = written(buckets.join(shared.drop("n"), "tuple"), "candidate-buckets")
+
+    alike = lambda x, y: (F.col(x) >= SIMILARITY * F.col(y)) & (F.col(y) >= SIMILARITY * F.col(x))
+    pairs = buckets.where((F.col("node") != F.col("chosen.node")) & alike("n_kmers", "chosen.n_kmers"))
+    pairs = pairs.select(F.greatest("node", "chosen.node").alias("a"), F.least("node", "chosen.node").alias("b")).distinct()
     links = written(_verified(pairs, texts), "near-links")
     classes = connected(links)
 
@@ -260,8 +266,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     split = members.where(unsettled > 0).select("tuple", (unsettled > PAIRS_EACH * F.col("members")).alias("crowded"))
     placed = written(placed.join(split, "tuple"), "split-buckets")
     few = placed.where("NOT crowded")
-    close = (F.col("x.n_kmers") >= SIMILARITY * F.col("y.n_kmers")) & (F.col("y.n_kmers") >= SIMILARITY * F.col("x.n_kmers"))
-    rest = few.alias("x").join(few.alias("y"), (F.col("x.tuple") == F.col("y.tuple")) & (F.col("x.component") > F.col("y.component")) & close)
+    rest = few.alias("x").join(few.alias("y"), (F.col("x.tuple") == F.col("y.tuple")) & (F.col("x.component") > F.col("y.component")) & alike("x.n_kmers", "y.n_kmers"))
     rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
     crowded = placed.where("crowded").select(F.col("node").alias("row"), "component").distinct()
     if not crowded.isEmpty():
