@@ -41,7 +41,7 @@ SHORT = 9
 #: Hashes held at once while a text is sketched, about.
 HASHED_TOGETHER = 1 << 20
 #: Buckets with more pairs than this for each text are searched by rare k-mers.
-PAIRS_EACH = 16
+PAIRS_EACH = 2
 #: Texts chosen for comparison among buckets that hold the same texts.
 CHOICES = 4
 #: Counters of k-mers, which tell rare from common ones.
