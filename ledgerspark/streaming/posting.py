@@ -68,8 +68,8 @@ def _write(df: DataFrame, out_root: str, table: str, batch_id: int) -> None:
 def write_starting_marks(spark: SparkSession, ledger_root: str, out_root: str) -> None:
     """Write the starting ledger's marks and empty starting folders.
 
-    Safe to repeat on every start: the starting ledger is not changed by
-    the query, so the same marks are written again.
+    Only a query's first start does this; one that was interrupted while
+    writing them writes them again.
     """
     t = Tables(spark, ledger_root)
     ids, lines = posting.ledger_marks(t.entries)
@@ -79,6 +79,17 @@ def write_starting_marks(spark: SparkSession, ledger_root: str, out_root: str) -
     _write(empty_accounts, out_root, "accounts", STARTING_BATCH)
 
 
+def _has_starting_marks(spark: SparkSession, out_root: str) -> bool:
+    """Whether an earlier start wrote its marks, of which ``accounts`` comes last.
+    They are kept, so a batch that is repeated after its lines reached the
+    ledger gets the same ids."""
+    try:
+        spark.read.parquet(_batch_dir(out_root, "accounts", STARTING_BATCH))
+    except AnalysisException:
+        return False
+    return True
+
+
 def _current_marks(spark: SparkSession, out_root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     ids = (
         _read_before(spark, out_root, "marks/ids", batch_id)
@@ -147,7 +158,8 @@ def start_posting_stream(
     query's progress.  ``available_now`` posts what is there and stops;
     otherwise ``processing_time`` (e.g. ``'1 minute'``) sets the trigger.
     """
-    write_starting_marks(spark, ledger_root, out_root)
+    if not _has_starting_marks(spark, out_root):
+        write_starting_marks(spark, ledger_root, out_root)
     clock = entered_at or (lambda: dt.datetime.now().replace(microsecond=0))
     source = (
         spark.readStream.schema(POSTINGS)

@@ -78,3 +78,11 @@ def test_stream_survives_restart_and_matches_batch(spark, scratch_dir):
     ).count() == 0
     rejected = stream.rejected_postings(spark, out).count()
     assert rejected == posting.rejected_postings(t.postings, t.books).count()
+
+
+def test_starting_marks_are_written_once(spark, scratch_dir):
+    from ledgerspark.streaming import posting as stream
+
+    assert not stream._has_starting_marks(spark, scratch_dir)
+    stream.write_starting_marks(spark, sf_dir("sf0.001"), scratch_dir)
+    assert stream._has_starting_marks(spark, scratch_dir)
