@@ -31,7 +31,7 @@ from ledgerspark.storage import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-LANES, CHECKPOINT = 256, 256
+LANES, CHECKPOINT = 1024, 128
 #: Frequencies of a table add up to this power of two.
 SCALE_BITS = 18
 #: Least state of a lane; below it a lane takes in a word.

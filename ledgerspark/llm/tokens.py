@@ -40,10 +40,8 @@ def encoder(path: str) -> "TextEncoder":
     return _encoders[path]
 
 
-def plainly_spaced(text: str) -> bool:
-    """Whether single spaces and line feeds between visible characters are the
-    only white space, and no special token can begin."""
-    return text.count(" ") + text.count("\n") + 1 == len(text.split()) and "<|" not in text
+class NotAWord(ValueError):
+    """White space or the start of a special token where a word should be."""
 
 
 class _ByteLetters(dict):
@@ -57,69 +55,58 @@ class _ByteLetters(dict):
         return self[code]
 
 
-class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+class TextEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids. As a dictionary it
+    remembers the ids of words after a space, and of line feeds with the word
+    after them."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._model, self._letters = self._tokenizer.model, _ByteLetters()
-        self._lowers = self._whole([" Word"]) == self._whole(["word"])  # white space is dropped as well
-        self._inner: dict[str, bytes] = {}  # words after a space
-        self._first: dict[str, bytes] = {}  # words at the start of a line
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+        self._lowers = self._whole(" Word") == self._whole("word")  # white space is dropped as well
+        self._space = "" if self._lowers else " ".translate(self._letters)
         self._marks: dict[str, bytes] = {}  # runs of punctuation after letters
-        edge = len(self._whole(["a"])[0])
-        self._line_feed = self._whole(["a\na"])[0][edge:-edge]
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in encoded]
-
-    def _word(self, word: str, lead: str) -> bytes:
-        """The ids of letters only, by the vocabulary's merges."""
-        word = word.lower() if self._lowers else lead + word
-        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(word.translate(self._letters))])
-
-    def _learn(self, memory: dict[str, bytes], words: set[str], lead: str) -> None:
-        rest = []
-        for word in words:
-            if word in memory:
-                continue
-            base = word.rstrip(string.punctuation)
-            if not (base.lower().isalpha() and max(base) < LATIN_END):
-                rest.append(word)
-                continue
-            if base not in memory:
-                memory[base] = self._word(base, lead)
-            if marks := word[len(base) :]:
-                if marks not in self._marks:
-                    self._marks[marks] = self._whole([marks])[0]
-                memory[word] = memory[base] + self._marks[marks]
-        if rest:
-            memory.update(zip(rest, self._whole([lead + w for w in rest])))
+        edge = len(self._whole("a"))
+        self._line_feed = self._whole("a\na")[edge:-edge]
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join([self._id_bytes[i] for i in self._tokenizer.encode(text, add_special_tokens=False).ids])
+
+    def _letters_only(self, word: str, after_space: bool) -> bytes:
+        """The ids of letters, by the vocabulary's merges."""
+        word = word.lower() if self._lowers else word
+        word = word if word.isascii() else word.translate(self._letters)
+        return b"".join([self._id_bytes[t.id] for t in self._model.tokenize(self._space + word if after_space else word)])
+
+    def __missing__(self, key: str) -> bytes:
+        word = key.removeprefix("\n")
+        if word.split() != [word] or "<|" in word:
+            raise NotAWord(word)
+        after_space = not key.startswith("\n")
+        base = word.rstrip(string.punctuation)
+        if not (base.lower().isalpha() and (base.isascii() or max(base) < LATIN_END)):
+            ids = self._whole(" " + word if after_space else word)
+        elif marks := word[len(base) :]:
+            if marks not in self._marks:
+                self._marks[marks] = self._whole(marks)
+            return self.setdefault(key, self[key[: -len(marks)]] + self._marks[marks])
+        else:
+            ids = self._letters_only(base, after_space)
+        self[key] = ids = ids if after_space else self._line_feed + ids
+        return ids
+
+    def _encoded(self, text: str) -> bytes:
+        words = text.replace("\n", " \n").split(" ")
+        words[0] = "\n" + words[0]
+        try:
+            return b"".join(map(self.__getitem__, words))[len(self._line_feed) :]
+        except NotAWord:
+            return self._whole(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text is an empty one."""
-        if len(self._inner) + len(self._first) > REMEMBERED_WORDS:
-            self._inner, self._first = {}, {}
-        lines: list[list[list[str]] | None] = []
-        inner: set[str] = set()
-        first: set[str] = set()
-        for text in texts:
-            if not text or not plainly_spaced(text):
-                lines.append(None)
-                continue
-            split = [line.split(" ") for line in text.split("\n")]
-            lines.append(split)
-            for words in split:
-                first.add(words[0])
-                inner.update(words[1:])
-        self._learn(self._inner, inner, " ")
-        self._learn(self._first, first, "")
-        inner_ids, first_ids, out = self._inner.__getitem__, self._first.__getitem__, []
-        for text, split in zip(texts, lines):
-            if split is None:
-                out.append(self._whole([text])[0] if text else b"")
-            else:
-                out.append(self._line_feed.join(first_ids(w[0]) + b"".join(map(inner_ids, w[1:])) for w in split))
-        return out
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return [self._encoded(text) if text else b"" for text in texts]
