@@ -15,6 +15,7 @@ The ledger's own rows are only scanned for maxima, never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -253,7 +254,10 @@ def prepared_postings(
     postings: DataFrame, books: DataFrame, cost_centre_rules: DataFrame, both_companions: bool = False
 ) -> DataFrame:
     """Accepted postings, normalised, with effective centre and line count."""
-    accepted = accepted_postings(postings, books)
+    return _prepared(accepted_postings(postings, books), cost_centre_rules, both_companions)
+
+
+def _prepared(accepted: DataFrame, cost_centre_rules: DataFrame, both_companions: bool) -> DataFrame:
     normal = normalise_postings(accepted)
     centred = with_cost_centres(normal, cost_centre_rules)
     return centred.withColumn("lines", companion_count(F.col("centre"), F.col("due_date"), both_companions))
@@ -580,6 +584,7 @@ def post_entries(
     marks: tuple[DataFrame, DataFrame] | None = None,
     both_companions: bool = False,
     reject_invalid_accounts: bool = False,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda table, name: table,
 ) -> PostingResult:
     """Post a batch into many books (see the module docstring).
 
@@ -593,16 +598,22 @@ def post_entries(
     created is still posted.  ``both_companions`` writes the due-date line
     too (after the cost-centre line); ``reject_invalid_accounts`` refuses
     such postings, which then use no id.
+
+    The numbering uses the prepared batch several times. ``keep`` may write a
+    table under a name and return the written copy, so that the batch is read
+    and prepared once.
     """
-    prepared = prepared_postings(postings, books, cost_centre_rules, both_companions)
+    judged = keep(with_acceptance(postings, books), "judged_postings")
+    accepted = judged.filter("accepted").drop("accepted", "reason")
+    prepared = keep(_prepared(accepted, cost_centre_rules, both_companions), "prepared_postings")
     created = create_accounts(prepared.select("book_id", "account"), accounts, books)
     refused_accounts = created.filter(~F.col("created")).select(
         "book_id", "account", F.lit(INVALID_ACCOUNT).alias("reason")
     )
-    rejected = rejected_postings(postings, books)
+    rejected = judged.filter(~F.col("accepted")).drop("accepted")
     if reject_invalid_accounts:
         invalid = refused_accounts.select("book_id", "account")
-        refused_postings = postings.join(
+        refused_postings = accepted.join(
             prepared.join(invalid, ["book_id", "account"], "left_semi").select("book_id", "seq"),
             ["book_id", "seq"],
             "left_semi",

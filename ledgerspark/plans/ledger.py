@@ -178,13 +178,16 @@ def run_posting(
 ) -> posting.PostingResult:
     """Post the batch under ``root`` and write the outcome under ``out_root``.
 
-    The new lines are written first (that write is the materialisation),
+    The judged and the prepared batch are written once and numbered from there.
+    The new lines are written next (that write is the materialisation),
     then appended from the written copy to ``<out_root>/entries.parquet``
     partitioned by book; created accounts are appended to the chart copy and
     refused postings and accounts are written to quarantine tables.
     """
     t = Tables(spark, root)
-    result = posting.post_entries(t.postings, t.books, t.entries, t.accounts, t.cost_centre_rules)
+    result = posting.post_entries(
+        t.postings, t.books, t.entries, t.accounts, t.cost_centre_rules, keep=lambda table, name: write_table(table, out_root, name)
+    )
     batch_path = f"{out_root}/posted_lines.parquet"
     posting.ledger_rows(result.lines, entered_at, keep=("seq",)).write.mode("overwrite").parquet(batch_path)
     written = spark.read.parquet(batch_path)

@@ -19,6 +19,8 @@ The ledger is scanned once, when the query starts, for its high-water
 marks (last id per book, last journal line per book, journal and month).
 Each micro-batch then writes only the marks it raised, a few rows per book
 and month, so a batch reads marks and the chart, never the ledger's lines.
+Every ``SNAPSHOT_EVERY`` batches the marks and created accounts so far are
+written together, and later batches read that snapshot and what followed it.
 
 Layout under ``out_root``::
 
@@ -29,6 +31,7 @@ Layout under ``out_root``::
     marks/ids/batch=n         (book_id, last_entry_id) raised by batch n
     marks/lines/batch=n       (book_id, journal, period, last_line) raised by batch n
     marks/ids/batch=-1 ...    the starting ledger's marks
+    snapshots/.../before=n    marks and accounts of all batches before n
 
 Writing into a folder that is the query's own input is never done: the
 ledger, chart and books are read from ``ledger_root`` and left unchanged.
@@ -50,15 +53,23 @@ from ledgerspark.schemas import ACCOUNTS, ENTRIES, POSTINGS
 from ledgerspark.sources import Tables
 
 STARTING_BATCH = -1
+SNAPSHOT_EVERY = 100
 
 
 def _batch_dir(out_root: str, table: str, batch_id: int) -> str:
     return f"{out_root}/{table}/batch={batch_id}"
 
 
+def _snapshot_dir(out_root: str, table: str, batch_id: int) -> str:
+    return f"{out_root}/snapshots/{table}/before={batch_id}"
+
+
 def _read_before(spark: SparkSession, out_root: str, table: str, batch_id: int) -> DataFrame:
-    """Rows that batches before ``batch_id`` (and the start) wrote to ``table``."""
-    return spark.read.parquet(f"{out_root}/{table}").filter(F.col("batch") < batch_id).drop("batch")
+    """Rows that the start and the batches before ``batch_id`` wrote to
+    ``table``: those of the last snapshot and of the batches since."""
+    since = max(0, batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    first = _snapshot_dir(out_root, table, since) if since else _batch_dir(out_root, table, STARTING_BATCH)
+    return spark.read.parquet(first, *[_batch_dir(out_root, table, n) for n in range(since, batch_id)])
 
 
 def _write(df: DataFrame, out_root: str, table: str, batch_id: int) -> None:
@@ -104,6 +115,15 @@ def _current_marks(spark: SparkSession, out_root: str, batch_id: int) -> tuple[D
     return ids, lines
 
 
+def write_snapshot(spark: SparkSession, out_root: str, batch_id: int) -> None:
+    """Write the marks and created accounts of all batches before ``batch_id``
+    together. A repeated batch writes the same rows again."""
+    ids, lines = _current_marks(spark, out_root, batch_id)
+    accounts = _read_before(spark, out_root, "accounts", batch_id)
+    for table, rows in (("marks/ids", ids), ("marks/lines", lines), ("accounts", accounts)):
+        rows.write.mode("overwrite").parquet(_snapshot_dir(out_root, table, batch_id))
+
+
 def post_micro_batch(
     spark: SparkSession,
     postings: DataFrame,
@@ -113,6 +133,8 @@ def post_micro_batch(
     entered_at: Callable[[], dt.datetime],
 ) -> None:
     """Post one micro-batch of postings and write its outputs (see module)."""
+    if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+        write_snapshot(spark, out_root, batch_id)
     t = Tables(spark, ledger_root)
     chart = t.accounts.unionByName(_read_before(spark, out_root, "accounts", batch_id))
     ids, lines = _current_marks(spark, out_root, batch_id)

@@ -27,7 +27,8 @@ def _run(spark, incoming, root, out, checkpoint):
     query.awaitTermination()
 
 
-def test_stream_survives_restart_and_matches_batch(spark, scratch_dir):
+def test_stream_survives_restart_and_matches_batch(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(stream, "SNAPSHOT_EVERY", 2)  # the fourth batch reads a snapshot
     root = sf_dir("sf0.001")
     t = Tables(spark, root)
     incoming = os.path.join(scratch_dir, "incoming")
@@ -44,6 +45,7 @@ def test_stream_survives_restart_and_matches_batch(spark, scratch_dir):
     _run(spark, f"{incoming}/*", root, out, checkpoint)
     # A restart with nothing new posts nothing.
     _run(spark, f"{incoming}/*", root, out, checkpoint)
+    assert os.path.isdir(f"{out}/snapshots/marks/ids/before=2")
     lines = stream.posted_lines(spark, out).cache()
     assert lines.count() > first > 0
 
