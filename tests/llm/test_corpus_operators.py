@@ -189,6 +189,13 @@ def test_main_text_of_pages(spark):
     assert found == {k: f"T{k}\n{prose(k, 30)} & more text\nLast one." for k in range(5)} | {9: "Short.", 10: "", 11: "", 12: "plain <text"}
 
 
+@pytest.mark.parametrize("tag", ["<img alt=Bob's src=x>", '<p class="a"">', '<p title="a>', "<a href=/?q='x>", "<p class = 'a>b' id=c'>"])
+def test_stray_quotes_end_with_their_tag(tag):
+    # Deliberately malformed markup, made up for the test.
+    html = f"<article>{tag}<p>First one.</p><p>Second one.</p></article>"
+    assert [text for _, text, _ in html_text.text_blocks(html)] == ["First one.", "Second one."]
+
+
 def test_nearest_vectors_recall(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(600, 12)).round(3).tolist()
