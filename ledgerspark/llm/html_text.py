@@ -36,12 +36,16 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd pre td th tr caption figcaption summary".split())
 #: Elements that a new block closes if they are still open.
 CLOSED_BY_BLOCK = {"p"}
-UNWANTED_TAGS = set("nav header footer aside form button select template svg math object canvas dialog menu head".split()) | RAW
-UNWANTED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|header|footer|sidebar|widget|comments?|disqus|replies"
-    r"|notice|cookies?|consent|newsletter|subscribe|share|social|related|popup|modal|contentinfo|complementary)(?=$|[\s_-])",
-    re.I,
-)
+#: Elements that never hold the text of a page, and those that do only if they are wrapped around it.
+HIDDEN = set("button select template svg math object canvas dialog".split()) | RAW
+ASIDE = set("nav header footer aside form menu head".split())
+#: Names of such elements: whole, or followed by further parts. Names like has-sidebar or comments-open tell of a layout.
+SMALL = r"ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|header|footer|sidebar|widget|notice|newsletter|subscribe|share|social|contentinfo|complementary"
+#: These can hold more text than the article.
+LARGE = r"comments?|disqus|replies|cookies?|consent|related|popup|modal"
+OWNER = r"(?:(?:site|main|primary|secondary|post|entry|article|user)[_-])?"
+STATE = r"(?!\S*[_-](?:open|closed|enabled|disabled|on|off)(?:\s|$))"
+UNWANTED = re.compile(rf"(?:^|\s){STATE}(?:(?P<large>{OWNER}(?:{LARGE}))|(?!(?:post|entry|article)[_-]header){OWNER}(?:{SMALL}))(?=$|[\s_-])", re.I)
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -49,17 +53,18 @@ def text_blocks(html: str | None) -> list[tuple[str, str, int]]:
     """The wanted blocks of a page, in order: their container's path, their
     text, and how many of its characters are links."""
     html = html or ""
-    blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether its text is wanted
+    blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
+    doubts: list[str] = []  # why each doubtful element may be unwanted
+    stack: list[tuple[str, str, tuple[int, ...]]] = []  # tag, path, the doubtful elements it is in
     line: list[str] = []
     linked, links, at, end = 0, 0, 0, len(html)
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(line)).split())
-        if text and (not stack or stack[-1][2]):
+        if text:
             container = next((path for tag, path, _ in reversed(stack) if tag not in LEAVES), "")
-            blocks.append((container, text, linked))
+            blocks.append((container, text, linked, stack[-1][2] if stack else ()))
         line.clear()
         linked = 0
 
@@ -94,12 +99,36 @@ def text_blocks(html: str | None) -> list[tuple[str, str, int]]:
         while stack and (stack[-1][0] in CLOSED_BY_BLOCK or stack[-1][0] == tag == "li"):
             stack.pop()
         names = " ".join("".join(m) for m in CLASS.findall(mark["rest"]))
-        path, wanted = (stack[-1][1], stack[-1][2]) if stack else ("", True)
+        path, within = stack[-1][1:] if stack else ("", ())
         name = ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names.lower().split()} - {""})])
-        unwanted = tag in UNWANTED_TAGS or (tag not in ("html", "body") and UNWANTED.search(names))
-        stack.append((tag, f"{path}/{name}", wanted and not unwanted))
+        named = None if tag in ("html", "body") else UNWANTED.search(names)
+        own_header = tag == "header" and any(open_tag == "article" for open_tag, _, _ in stack)
+        if tag in HIDDEN or tag in ASIDE and not own_header or named:
+            within = (*within, len(doubts))
+            doubts.append("hidden" if tag in HIDDEN else "large" if named and named["large"] else "small")
+        stack.append((tag, f"{path}/{name}", within))
     close_block()
-    return blocks
+    return wanted_blocks(blocks, doubts)
+
+
+def wanted_blocks(blocks: list[tuple[str, str, int, tuple[int, ...]]], doubts: list[str]) -> list[tuple[str, str, int]]:
+    """The blocks outside unwanted elements. An element that holds most of the
+    page's text outside links is wrapped around the article and so is wanted."""
+    if not doubts:
+        return [block[:3] for block in blocks]
+    for settled in ({"hidden", "large"}, {"hidden"}):
+        unwanted = {k for k, doubt in enumerate(doubts) if doubt in settled}
+        sizes, total = [0] * len(doubts), 0
+        for _, text, linked, within in blocks:
+            if unwanted.isdisjoint(within):
+                size = len(text) - min(linked, len(text))
+                total += size
+                for k in within:
+                    sizes[k] += size
+        if total:
+            break
+    unwanted.update(k for k, size in enumerate(sizes) if 2 * size <= total)
+    return [block[:3] for block in blocks if unwanted.isdisjoint(block[3])]
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> str | None:

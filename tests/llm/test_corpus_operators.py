@@ -196,6 +196,22 @@ def test_stray_quotes_end_with_their_tag(tag):
     assert [text for _, text, _ in html_text.text_blocks(html)] == ["First one.", "Second one."]
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "post comments-open", "sidebar-right", "with-menu", "nav-closed"])
+def test_layout_classes_keep_the_article(name):
+    html = f"<div class='{name}'><nav>Go</nav><p>{prose(1, 30)}</p><div class='sidebar'>Aside</div></div><div class='post-comments'><p>{prose(2, 90)}</p></div><p>End</p>"
+    assert [text for _, text, _ in html_text.text_blocks(html)] == [prose(1, 30), "End"]
+
+
+def test_an_article_keeps_its_own_header():
+    html = f"<header>Site</header><article><header class=entry-header><h1>Title</h1></header><p>{prose(1, 30)}</p></article>"
+    assert [text for _, text, _ in html_text.text_blocks(html)] == ["Title", prose(1, 30)]
+
+
+def test_a_form_around_the_page_keeps_its_text():
+    html = f"<body><form><div class=site-footer>Foot</div><p>{prose(1, 30)}</p><select><option>{prose(2, 90)}</select></form>"
+    assert [text for _, text, _ in html_text.text_blocks(html)] == [prose(1, 30)]
+
+
 def test_nearest_vectors_recall(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(600, 12)).round(3).tolist()
