@@ -1,10 +1,11 @@
 """Main text of web pages by consensus of each host's pages.
 
 A page's containers are scored by the text that lies directly in them, less
-its links. Each page votes for the generalised path (tags and classes, without
-digits) of its best container; Spark counts the votes of each host. Pages are
-then read again and the text under the host's winning path is kept. A page
-without such a container keeps its own best one.
+its links; from the best one the search climbs to the container of the whole
+article. Each page votes for that one's generalised path (tags and classes,
+without digits); Spark counts the votes of each host. Pages are then read again
+and the text under the host's winning path is kept, with what the page's own
+article has around it. A page without such a container keeps its own best one.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ LARGE = r"comments?|disqus|replies|cookies?|consent|related|popup|modal"
 OWNER = r"(?:(?:site|main|primary|secondary|post|entry|article|user)[_-])?"
 STATE = r"(?!\S*[_-](?:open|closed|enabled|disabled|on|off)(?:\s|$))"
 UNWANTED = re.compile(rf"(?:^|\s){STATE}(?:(?P<large>{OWNER}(?:{LARGE}))|(?!(?:post|entry|article)[_-]header){OWNER}(?:{SMALL}))(?=$|[\s_-])", re.I)
+#: A container belongs to the article if it adds at least this share of text.
+ADDS = 0.03
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -100,7 +103,7 @@ def text_blocks(html: str | None) -> list[tuple[str, str, int]]:
             stack.pop()
         names = " ".join("".join(m) for m in CLASS.findall(mark["rest"]))
         path, within = stack[-1][1:] if stack else ("", ())
-        name = ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names.lower().split()} - {""})])
+        name = ".".join([tag, *sorted({re.sub(r"[\d/]+", "", n) for n in names.lower().split()} - {""})])
         named = None if tag in ("html", "body") else UNWANTED.search(names)
         own_header = tag == "header" and any(open_tag == "article" for open_tag, _, _ in stack)
         if tag in HIDDEN or tag in ASIDE and not own_header or named:
@@ -139,11 +142,36 @@ def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
     return max(scores, key=lambda path: (scores[path], path)) if scores else None
 
 
+def whole_article(blocks: list[tuple[str, str, int]], path: str, adds: float = ADDS) -> str:
+    """The container around `path` that holds the whole article: the outermost
+    <article>, or one further out that has text beside links directly in it, or
+    whose other containers add at least the share `adds` of text."""
+    own: dict[str, int] = defaultdict(int)
+    for container, text, linked in blocks:
+        if 2 * linked < len(text):
+            own[container] += len(text) - linked
+    size = lambda outer: sum(n for container, n in own.items() if container == outer or container.startswith(outer + "/"))
+    best, held, outer = path, size(path), path
+    while outer:
+        outer = outer.rpartition("/")[0]
+        if outer in own or outer.rpartition("/")[2].partition(".")[0] == "article" or size(outer) > (1 + adds) * held:
+            best, held = outer, size(outer)
+    return best
+
+
+def main_container(blocks: list[tuple[str, str, int]]) -> str | None:
+    """The path of the container that holds the page's whole article."""
+    best = best_container(blocks)
+    return None if best is None else whole_article(blocks, best)
+
+
 def text_under(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks within the containers of a path, one to a line."""
-    inside = [b for b in blocks if path is not None and (b[0] == path or b[0].startswith(path + "/"))]
-    if not inside and blocks:
-        return text_under(blocks, best_container(blocks))
+    """The blocks of the article within the containers of a path, one to a line."""
+    if path is None or not any(b[0] == path or b[0].startswith(path + "/") for b in blocks):
+        path = main_container(blocks)
+    else:
+        path = whole_article(blocks, path, float("inf"))
+    inside = [b for b in blocks if b[0] == path or b[0].startswith(f"{path}/")]
     return "\n".join(text for _, text, _ in inside)
 
 
@@ -157,7 +185,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [best_container(text_blocks(html.as_py())) for html in batch.column("html")]
+            paths = [main_container(text_blocks(html.as_py())) for html in batch.column("html")]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
     votes = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(vote, "host string, path string")

@@ -212,6 +212,32 @@ def test_a_form_around_the_page_keeps_its_text():
     assert [text for _, text, _ in html_text.text_blocks(html)] == [prose(1, 30)]
 
 
+@pytest.mark.parametrize("outer", ["article", "div class=story"])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<h1>T</h1><p>Intro.</p><div class=body><p>{long}</p></div>",
+        "<p>Before.</p><ul><li>{long}</li></ul><p>After.</p>",
+        "<p>Before.</p><table><tr><td>{long}</td></tr></table><p>After.</p>",
+        "<p>Before.</p><blockquote><p>{long}</p></blockquote><p>After.</p>",
+        "<section class=a><p>{long}</p></section><section class=b><p>{long}</p></section>",
+        "<div><div class=w-1/2><p>{long}</p></div></div><p>After.</p>",
+    ],
+)
+def test_nested_articles_are_kept_whole(outer, body):
+    article = body.format(long=prose(1, 200))
+    html = f"<body><nav>Go</nav><div><ul><li><a href=x>Other page</a></ul></div><{outer}>{article}</{outer.split()[0]}><footer>End</footer>"
+    blocks = html_text.text_blocks(html)
+    assert html_text.text_under(blocks, html_text.main_container(blocks)).split() == re.sub("<[^>]*>", " ", article).split()
+
+
+def test_a_page_keeps_what_its_host_usually_lacks(spark):
+    page = lambda intro: f"<div class=story>{intro}<div class=body><p>{prose(1, 60)}</p></div></div>"
+    pages = [(k, "http://a.example", page("<p>Intro.</p>" if k == 0 else "")) for k in range(4)]
+    found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {k: ("Intro.\n" if k == 0 else "") + prose(1, 60) for k in range(4)}
+
+
 def test_nearest_vectors_recall(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(600, 12)).round(3).tolist()
