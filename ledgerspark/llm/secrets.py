@@ -21,8 +21,18 @@ from ledgerspark.llm.tables import corpus_table, written
 
 #: Shortest value considered by itself, and when assigned to a credential's name.
 LONG, ASSIGNED = 16, 8
-CORE = r"[A-Za-z0-9_+/.~=-]{8,}"
 CREDENTIAL = r"(?i)(token|secret|passw|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth)"
+#: A word's runs of such characters, with the padding of base64, and what stands between them.
+CORE = "A-Za-z0-9_+/.~-"
+PIECES = rf"[{CORE}]++(?:={{1,2}}(?![=\"'`{CORE}]))?|[^{CORE}]++"
+#: A credential's name with its sign of assignment, and the whole value: up to the closing quote, or
+#: without quotes up to white space, a delimiter or the next parameter of a URL.
+NAME = CREDENTIAL + r"[A-Za-z0-9_.-]*+[\"'`\])]*+\s*+[=:]++>?\s*+"
+BARE = r"\s\"'`,;<>(){}\[\]\\"
+VALUE = (
+    r"(?:\"(?:[^\"\\\r\n]++|\\.)++\"|'(?:[^'\\\r\n]++|\\.)++'|`[^`\r\n]++`"
+    rf"|[\"'`]?(?=[^{BARE}]{{8}})(?:[^&{BARE}]|&(?![A-Za-z0-9_.-]*+=))++)"
+)
 PLACEHOLDER = r"(?i)(example|sample|dummy|changeme|placeholder|your[_-]|xxxx|\*\*\*\*|1234567|(.)\2{5})"
 #: Key formats that providers publish.
 PROVIDER_KEY = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})$"
@@ -42,13 +52,39 @@ FEATURES = [
 
 def candidates(documents: DataFrame) -> DataFrame:
     """Rows of (doc_id, path, value, before, quoted, occurrences): every candidate
-    value of each text once, with up to three words before its first place.
+    value of each text once, with what is before its first place: a credential's
+    name, or up to three words and the name within its own word.
 
     `documents` has doc_id, text and source (its path; may be null). Null and
     empty texts have no candidates.
     """
-    words = F.split(F.coalesce("text", F.lit("")), r"[ \t\r\n]+")
-    df = documents.select("doc_id", F.col("source").cast("string").alias("path"), words.alias("words"))
+    text = F.coalesce("text", F.lit(""))
+    df = documents.select("doc_id", F.col("source").cast("string").alias("path"), text.alias("text"))
+    df = df.withColumn("names", F.col("text").rlike(CREDENTIAL))
+    found = _assigned_values(df.where("names")).unionByName(_runs(df))
+    named = F.col("before").rlike(CREDENTIAL + r"\S*\s*[=:]+>?\s*$")
+    found = found.where((F.length("value") >= LONG) | (named & (F.length("value") >= ASSIGNED)))
+    first = F.min_by(F.struct("before", "quoted"), F.struct(~named, F.col("before"), F.col("quoted"))).alias("first")
+    return found.groupBy("doc_id", "path", "value").agg(first, F.count("*").alias("occurrences")).select(
+        "doc_id", "path", "value", "first.before", "first.quoted", "occurrences"
+    )
+
+
+def _assigned_values(df: DataFrame) -> DataFrame:
+    """The whole values that are assigned to a credential's name."""
+    df = df.select("doc_id", "path", F.explode(F.regexp_extract_all("text", F.lit(NAME + VALUE), 0)).alias("found"))
+    df = df.withColumn("before", F.regexp_extract("found", "^" + NAME, 0))
+    df = df.withColumn("value", F.substring("found", F.length("before") + 1, F.length("found")))
+    return df.select(
+        "doc_id", "path", "before", F.regexp_replace("value", "^[\"'`]|[\"'`]$", "").alias("value"),
+        F.col("value").rlike("^[\"'`]").alias("quoted"),
+    )
+
+
+def _runs(df: DataFrame) -> DataFrame:
+    """All other runs of characters in each word, with the name directly before them."""
+    others = F.when(F.col("names"), F.regexp_replace("text", f"({NAME}){VALUE}", '$1"" ')).otherwise(F.col("text"))
+    df = df.select("doc_id", "path", F.split(others, r"[ \t\r\n]+").alias("words"))
     df = df.withColumn(
         "at",
         F.filter(
@@ -57,18 +93,17 @@ def candidates(documents: DataFrame) -> DataFrame:
         ),
     )
     df = df.select("doc_id", "path", "words", F.explode("at").alias("at"))
-    split = F.regexp_extract("at.w", r"^([^=:\"']*[=:]+)?(.*)$", 1)
-    rest = F.substring("at.w", F.length(split) + 1, F.length("at.w"))
-    before = F.concat_ws(" ", F.slice("words", F.greatest(F.col("at.i") - 2, F.lit(1)), F.least(F.col("at.i"), F.lit(3))), split)
-    df = df.select(
-        "doc_id", "path", before.alias("before"), F.regexp_extract(rest, CORE, 0).alias("value"),
-        rest.rlike("^[\"'`]").alias("quoted"),
+    before = F.concat_ws(" ", F.slice("words", F.greatest(F.col("at.i") - 2, F.lit(1)), F.least(F.col("at.i"), F.lit(3))))
+    df = df.select("doc_id", "path", before.alias("words"), F.regexp_extract_all("at.w", F.lit(PIECES), 0).alias("pieces"))
+    piece = lambda k: F.coalesce(F.get("pieces", k), F.lit(""))
+    run = lambda p, k: F.when(
+        (F.length(p) >= ASSIGNED) & p.rlike(f"^[{CORE}]"),
+        F.struct(p.alias("value"), piece(k - 2).alias("name"), piece(k - 1).alias("sign")),
     )
-    named = F.col("before").rlike(CREDENTIAL + r"\S*\s*[=:]+\s*$")
-    df = df.where((F.length("value") >= LONG) | (named & (F.length("value") >= ASSIGNED)))
-    first = F.min_by(F.struct("before", "quoted"), F.struct(~named, F.col("before"), F.col("quoted"))).alias("first")
-    return df.groupBy("doc_id", "path", "value").agg(first, F.count("*").alias("occurrences")).select(
-        "doc_id", "path", "value", "first.before", "first.quoted", "occurrences"
+    df = df.select("doc_id", "path", "words", F.explode(F.filter(F.transform("pieces", run), lambda r: r.isNotNull())).alias("run"))
+    name = F.concat("run.name", F.regexp_replace("run.sign", r"[\"'`\\\[\](){}]", ""))
+    return df.select(
+        "doc_id", "path", F.concat_ws(" ", "words", name).alias("before"), "run.value", F.col("run.sign").rlike("[\"'`]$").alias("quoted")
     )
 
 
@@ -108,9 +143,9 @@ def with_features(found: DataFrame, common: DataFrame) -> DataFrame:
         (F.coalesce("covered", F.lit(0)) / size).alias("dictionary"),
         number(F.col("path").rlike(TEST_PATH)).alias("test_path"),
         number(F.col("before").rlike(CREDENTIAL)).alias("named"),
-        number(F.col("before").rlike(r"[=:]+\s*$")).alias("assigned"),
+        number(F.col("before").rlike(r"[=:]+>?\s*$")).alias("assigned"),
         number(F.col("quoted")).alias("in_quotes"),
-        number(F.col("before").rlike(CREDENTIAL + r"\S*\s*[=:]+\s*$")).alias("credential_value"),
+        number(F.col("before").rlike(CREDENTIAL + r"\S*\s*[=:]+>?\s*$")).alias("credential_value"),
     )
 
 
@@ -118,10 +153,10 @@ def settled_labels(found: DataFrame) -> DataFrame:
     """Labels (value, before, label) of candidates whose wording settles them:
     1 for provider keys and mixed values assigned to a credential's name, 0 for placeholders,
     plain numbers, plain words, and host or file names."""
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]") & ~F.col("value").rlike(r"\s")
     label = (
         F.when(F.col("value").rlike(PLACEHOLDER) | F.col("value").rlike(r"^[0-9.,:/-]+$|^[A-Za-z]+$|^[a-z]+([._/-][a-z0-9]+)+$"), 0)
-        .when(F.col("value").rlike(PROVIDER_KEY) | F.col("before").rlike(CREDENTIAL + r"\S*\s*[=:]+\s*$") & mixed, 1)
+        .when(F.col("value").rlike(PROVIDER_KEY) | F.col("before").rlike(CREDENTIAL + r"\S*\s*[=:]+>?\s*$") & mixed, 1)
     )
     return found.select("value", "before", label.alias("label")).where("label IS NOT NULL").distinct()
 
@@ -163,8 +198,10 @@ def secret_findings(documents: DataFrame, labels: DataFrame | None = None) -> Da
 
 def mask_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """`documents` with every secret value of `findings` replaced by MASK, and
-    n_chars, where there is one, counted anew. No row is dropped."""
-    secrets = findings.where("is_secret").groupBy(F.col("doc_id").alias("__found_in")).agg(F.array_sort(F.collect_set("value")).alias("__secret_values"))
+    n_chars, where there is one, counted anew. No row is dropped. Longer values
+    go first, as they can contain others."""
+    longest = F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False)
+    secrets = findings.where("is_secret").groupBy(F.col("doc_id").alias("__found_in")).agg(longest["value"].alias("__secret_values"))
     text = F.aggregate(F.coalesce("__secret_values", F.array().cast("array<string>")), F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))
     masked = documents.join(secrets, F.col("doc_id").eqNullSafe(F.col("__found_in")), "left").withColumn("text", text)
     if "n_chars" in documents.columns:

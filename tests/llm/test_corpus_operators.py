@@ -136,6 +136,36 @@ def test_secrets_are_found_and_masked(spark):
     assert masked.where("text LIKE '%[SECRET]%'").count() == 21
 
 
+def test_every_secret_of_compact_text_is_found_whole(spark):
+    # Made-up credentials for the test.
+    key = lambda k: sha256(str(k).encode()).hexdigest()[:40]
+    cases = [
+        (f'{{"id":7,"client_secret":"{key(1)}","api_key":"{key(2)}"}}', {key(1), key(2)}),
+        (f"https://a.example.com/some/path?access_token={key(3)}&next=/home", {key(3)}),
+        ('connect(user="administrator",password="Xk29fh3kd8")', {"Xk29fh3kd8"}),
+        ('password="P@ssw0rd!" and so on', {"P@ssw0rd!"}),
+        ("password = 'Tr0ub4dor&3xyz'", {"Tr0ub4dor&3xyz"}),
+        ("password=Tr0ub4dor&3xyz", {"Tr0ub4dor&3xyz"}),
+        ('passwd: "four words  and 1 more"', {"four words  and 1 more"}),
+        (f"values={key(4)},{key(5)};{key(6)}", {key(4), key(5), key(6)}),
+        (r'{\"token\":\"' + key(7) + r'\"}', {key(7)}),
+        (f"token={key(8)}== token={key(8)}==", {key(8) + "=="}),
+    ]
+    docs = documents(spark, [(k, text) for k, (text, _) in enumerate(cases)])
+    found = defaultdict(dict)
+    for r in secrets.candidates(docs).collect():
+        found[r.doc_id][r.value] = r.occurrences
+    for k, (text, expected) in enumerate(cases):
+        assert expected <= set(found[k]), (text, found[k])
+        assert all(found[k][value] == text.count(value) for value in expected)
+    judged = spark.createDataFrame([(k, v, True) for k, (_, values) in enumerate(cases) for v in [*values, *(v[:9] for v in values)]], "doc_id long, value string, is_secret boolean")
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs, judged).collect()}
+    for k, (text, expected) in enumerate(cases):
+        for value in expected:
+            text = text.replace(value, secrets.MASK)
+        assert masked[k] == text
+
+
 def test_token_counts_match_whole_segmentation(spark):
     scores = {"▁": -3.0, "▁ab": -4.0, "a": -2.0, "b": -2.5, "abc": -5.0, "c": -3.5, "▁abcab": -9.0}
 
