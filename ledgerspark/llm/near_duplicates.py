@@ -3,9 +3,9 @@
 A text's k-mers are its runs of five words, labelled by their occurrence so
 that repeated ones differ. For each of several hash functions the sketch takes
 the few least k-mers and keeps them in text order; texts that share such a
-tuple are candidates. Short texts, whose near copies differ by one k-mer at
-most, are also found by all their k-mers and by all but one. Candidates are
-verified by a banded alignment: two texts are near-duplicates if the aligned
+tuple are candidates. Short texts have too few k-mers for that to find all near
+copies, so they are also candidates if they share one of their first k-mers by
+value, as any two at SIMILARITY must. Candidates are verified by a banded alignment: two texts are near-duplicates if the aligned
 k-mers are at least SIMILARITY of all distinct ones. Classes are the connected
 components of these links.
 
@@ -34,10 +34,11 @@ from ledgerspark.llm.tables import corpus_table, text_key, written
 
 KMER_WORDS, SIMILARITY = 5, 0.8
 #: Hash functions, and least k-mers that each keeps. Texts at SIMILARITY share
-#: a tuple with probability 1 - (1 - 0.8**6)**32, over 0.9999.
+#: a tuple with probability 1 - (1 - 0.8**6)**32, over 0.9999, if they are long,
+#: and over 0.9997 from SHORT on.
 HASHES, LEAST = 32, 6
-#: Two texts of up to so many k-mers at SIMILARITY differ by one k-mer at most.
-SHORT = 9
+#: Two texts of up to so many k-mers at SIMILARITY always share a tuple.
+SHORT = 30
 #: Hashes held at once while a text is sketched, about.
 HASHED_TOGETHER = 1 << 20
 #: Buckets with more pairs than this for each text are searched by rare k-mers.
@@ -98,7 +99,8 @@ def _sequences(labelled: np.ndarray) -> np.ndarray:
 
 def sketch(labelled: np.ndarray) -> np.ndarray:
     """For each hash function, a hash of the least k-mers in text order; of a
-    short text also those of all its k-mers and of all but each one."""
+    short text also its first k-mers by value. Two texts that have `common` k-mers
+    in common share one before the last `common` - 1 of each."""
     least, at_once = min(LEAST, len(labelled)), max(1, HASHED_TOGETHER // len(labelled))
     out = []
     for i in range(0, HASHES, at_once):
@@ -107,9 +109,8 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
         places = np.sort(np.argpartition(hashed, least - 1, axis=1)[:, :least], axis=1)
         out.append(_sequences(labelled[places]))
     if len(labelled) <= SHORT:
-        out.append(_sequences(labelled[None]))
-        if len(labelled) - 1 >= SIMILARITY * len(labelled):
-            out.append(_sequences(np.array([np.delete(labelled, i) for i in range(len(labelled))])))
+        common = int(np.ceil(SIMILARITY * len(labelled) - 1e-9))
+        out.append(np.sort(labelled)[: len(labelled) - common + 1])
     return np.unique(np.concatenate(out)).view(np.int64)
 
 

@@ -203,6 +203,15 @@ def test_short_near_copies_share_a_class(spark):
     assert all((classes[10 * n + 1] == 10 * n) == (n >= 8) for n in range(7, 15))
 
 
+@pytest.mark.parametrize(("fewer", "more"), [(8, 10), (9, 11), (12, 15), (20, 25), (24, 30)])
+def test_short_near_copies_always_share_a_tuple(fewer, more):
+    for seed in range(1500):
+        words = prose(seed, more + 4).split()
+        a, b = (near_duplicates.kmers(" ".join(words[:n])) for n in (fewer + 4, more + 4))
+        assert near_duplicates.similar(a, b)
+        assert len(np.intersect1d(near_duplicates.sketch(a), near_duplicates.sketch(b)))
+
+
 def test_near_copies_are_found_among_texts_with_a_common_passage(spark):
     passage = prose(99, 60)
     texts = [(k, f"{passage} {prose(k + 100, 18)}") for k in range(120)]
