@@ -99,6 +99,15 @@ def test_toxicity_on_unseen_texts(spark):
     assert kept.columns == documents(spark, []).columns and 22 <= kept.count() <= 23
 
 
+def test_copies_leave_room_for_other_texts_to_learn_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEARNT", 40)
+    learnt, train = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda texts, *rest: learnt.extend(texts) or train(texts, *rest))
+    texts = [(prose(k, 20), "en", k % 2) for k in range(60) for _ in range(30)]
+    toxicity.toxicity_scores(documents(spark, []), spark.createDataFrame(texts, "text string, lang string, toxic int"))
+    assert len(set(learnt)) == len(learnt) > 20
+
+
 @pytest.mark.parametrize("shared", [13, 4])
 def test_contamination_matches_plain_search(spark, shared):
     benchmark = [(1, prose(1, 40)), (2, prose(1, 40)), (3, " ".join(prose(7, 80).split()[20 : 20 + shared])), (None, prose(3, 15)), (4, None), (5, "")]
