@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
@@ -311,3 +311,63 @@ def leave_provision(named: DataFrame) -> DataFrame:
         "name",
         *[values[k].cast(LEAVE_MEASURE).alias(k) for k in LEAVE_COLUMNS],
     )
+
+
+def headcount_by_day(employees: DataFrame, employee_fields: DataFrame, books: DataFrame) -> DataFrame:
+    """Number of employees of each payroll book on every day of its year, the days
+    of entry and exit included.
+
+    Employment periods become two changes each, and the headcount is their running
+    total, so no employee is expanded into days. Of someone with several roster rows
+    only the days that earlier rows don't cover are added.
+    """
+    years = books.filter(F.col("kind") == PAYROLL_KIND).select(
+        "book_id", no_date_to_null("fy_start").alias("first"), no_date_to_null("fy_end").alias("last")
+    )
+    held = employee_roster(employees, employee_fields).join(years, "book_id").select(
+        "book_id",
+        "employee_id",
+        F.greatest("entry_date", "first").alias("starts"),
+        F.least("exit_date", "last").alias("ends"),
+    ).filter(F.col("starts") <= F.col("ends"))
+    earlier = Window.partitionBy("book_id", "employee_id").orderBy("starts", "ends").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.withColumn("starts", F.greatest("starts", F.date_add(F.max("ends").over(earlier), 1))).filter(F.col("starts") <= F.col("ends"))
+    changes = F.explode(F.array(F.struct(F.col("starts").alias("day"), F.lit(1).alias("change")), F.struct(F.date_add("ends", 1).alias("day"), F.lit(-1).alias("change"))))
+    days = years.filter(F.col("first") <= F.col("last")).select("book_id", F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).alias("change"), F.lit(True).alias("asked"))
+    changed = held.select("book_id", changes.alias("c")).select("book_id", "c.day", "c.change", F.lit(False).alias("asked"))
+    # A book has one row for each day of its year here.
+    by_day = days.unionByName(changed).groupBy("book_id", "day").agg(F.sum("change").alias("change"), F.max("asked").alias("asked"))
+    running = F.sum("change").over(Window.partitionBy("book_id").orderBy("day"))
+    return by_day.withColumn("headcount", running).filter("asked").select("book_id", "day", "headcount")
+
+
+def conflicting_payslips(payslips: DataFrame) -> DataFrame:
+    """(book_id, employee_id, period) with payslips that differ."""
+    keys = ["book_id", "employee_id", "period"]
+    return payslips.distinct().groupBy(*keys).count().filter("count > 1").select(*keys)
+
+
+def leave_carry_over(payslips: DataFrame) -> DataFrame:
+    """Payslips whose opening leave balance isn't the closing one of the employee's
+    payslip before, even if months lie between.
+
+    ``carried`` is what the balance would be had everything since the employee's
+    first payslip been carried over. Employees with conflicting payslips are left
+    out: their balances have no order.
+    """
+    employee = ["book_id", "employee_id"]
+    slips = payslips.distinct().join(conflicting_payslips(payslips).select(*employee).distinct(), employee, "left_anti")
+    opening = F.col("open_days_due") - F.col("open_days_taken") + F.col("open_prior_days_due") - F.col("open_prior_days_taken")
+    change = F.col("days_accrued") - F.col("days_booked")
+    # An employee has one payslip a month.
+    order = Window.partitionBy(*employee).orderBy("period")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    told = slips.select(
+        *employee,
+        "period",
+        opening.alias("opening"),
+        F.lag(opening + change).over(order).alias("expected"),
+        (F.first(opening).over(before) + F.sum(change).over(before)).alias("carried"),
+    )
+    days = lambda c: F.col(c).cast("decimal(19,4)").alias(c)
+    return told.filter(F.col("opening") != F.col("expected")).select(*employee, "period", days("opening"), days("expected"), days("carried"))

@@ -40,6 +40,9 @@ CLOSED_PERIOD = "closed period"
 INVALID_ACCOUNT = "invalid account number"
 # Defaults of a newly created chart account.
 NEW_ACCOUNT_NEXT_LETTER = "AA"
+# Characters that a ledger line has room for.
+LABEL_LENGTH = 30
+VOUCHER_LENGTH = 10
 
 
 def normalise_postings(postings: DataFrame) -> DataFrame:
@@ -54,8 +57,8 @@ def normalise_postings(postings: DataFrame) -> DataFrame:
         "folio",
         month_start("entry_date").alias("period"),
         F.dayofmonth("entry_date").alias("day"),
-        cut("label", 30).alias("label"),
-        cut("voucher", 10).alias("voucher"),
+        cut("label", LABEL_LENGTH).alias("label"),
+        cut("voucher", VOUCHER_LENGTH).alias("voucher"),
         "debit",
         "credit",
         F.coalesce("centre", F.lit("")).alias("centre"),

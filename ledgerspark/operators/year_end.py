@@ -14,6 +14,8 @@ from ledgerspark.operators.ledger import OPENING_JOURNAL, accounting_lines
 # Accounts that take the year's result: a loss and a profit.
 LOSS_ACCOUNT = "12900000"
 PROFIT_ACCOUNT = "12000000"
+# Level of whole general accounts; lower levels are their first characters.
+GENERAL_LEVEL = 4
 
 # Age classes of unpaid charges, oldest first, with the least days overdue.
 AGES = [("overdue_over_90", 91), ("overdue_61_90", 61), ("overdue_31_60", 31), ("overdue_1_30", 1), ("not_due", None)]
@@ -25,30 +27,40 @@ def dated_lines(entries: DataFrame, columns: list[str], deduplicated: bool = Fal
     return lines.withColumn("entry_date", F.date_add("period", F.col("day") - 1)).drop("period", "day")
 
 
-def aged_balances(entries: DataFrame, books: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Open balance of every customer and supplier at the fiscal year end, split
-    by how long it is overdue.
-
-    Payments settle an account's charges oldest due date first. The age classes
-    are in that order too, so their totals are enough: one aggregate per
-    account, without sorting its lines.
-    """
+def party_lines(entries: DataFrame, books: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Lines of customers and suppliers up to their book's fiscal year end, with
+    ``account_type`` ('C' or 'F'), what they add to the open balance as ``amount``,
+    and the date it is ``due``."""
     settings = book_settings(books).select("book_id", "fy_end", "supplier_prefix", "customer_prefix")
     is_customer = F.col("account").startswith(F.col("customer_prefix"))
     is_supplier = F.col("account").startswith(F.col("supplier_prefix"))
     owed = F.col("debit") - F.col("credit")
-    lines = (
+    return (
         dated_lines(entries, ["simple_due_date"], deduplicated)
         .join(settings, "book_id")
         .filter((F.col("entry_date") <= F.col("fy_end")) & (is_customer | is_supplier))
         .select(
             "book_id",
+            "entry_id",
             "account",
             F.when(is_customer, "C").otherwise("F").alias("account_type"),
             F.when(is_customer, owed).otherwise(-owed).alias("amount"),
-            F.datediff("fy_end", F.coalesce(no_date_to_null("simple_due_date"), "entry_date")).alias("days"),
+            "entry_date",
+            F.coalesce(no_date_to_null("simple_due_date"), "entry_date").alias("due"),
+            "fy_end",
         )
     )
+
+
+def aged_balances(entries: DataFrame, books: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Open balance of every customer and supplier at the fiscal year end, split
+    by how long it is overdue.
+
+    Payments settle an account's charges oldest due date first. The age classes
+    are in that order too, so their totals are enough: one aggregate per
+    account, without sorting its lines.
+    """
+    lines = party_lines(entries, books, deduplicated).withColumn("days", F.datediff("fy_end", "due"))
     is_charge = F.col("amount") > 0
     sums, upper = [], F.lit(True)
     for name, least in AGES:
@@ -125,15 +137,50 @@ def _control(name: str, default: str) -> Column:
     return F.coalesce(F.nullif(F.col(name), F.lit("")), F.lit(default))
 
 
+def _control_account() -> Column:
+    """The control account of a customer's or supplier's account, else null."""
+    return F.when(F.col("account").startswith(F.col("supplier_prefix")), _control("supplier_control", DEFAULT_SUPPLIER_CONTROL)).when(
+        F.col("account").startswith(F.col("customer_prefix")), _control("customer_control", DEFAULT_CUSTOMER_CONTROL)
+    )
+
+
+def trial_balance(entries: DataFrame, books: DataFrame, accounts: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Opening balance, movements and closing balance of every general account in
+    its book's fiscal year, customers and suppliers under their control accounts,
+    with subtotals at each level of the account number.
+
+    The ledger is read once and summed per account; the four levels are summed from
+    those few rows.
+    """
+    settings = book_settings(books).drop("company_name")
+    is_opening = F.col("journal").eqNullSafe(OPENING_JOURNAL)
+    moved = lambda c: F.sum(F.when(~is_opening, F.col(c)).otherwise(0)).alias(c)
+    by_account = (
+        _within_year(dated_lines(entries, ["journal"], deduplicated), settings)
+        .groupBy("book_id", F.coalesce(_control_account(), "account").alias("general"))
+        .agg(F.sum(F.when(is_opening, F.col("debit") - F.col("credit")).otherwise(0)).alias("opening"), moved("debit"), moved("credit"))
+    )
+    levels = F.posexplode(F.array(*[F.substring("general", 1, n) for n in range(1, GENERAL_LEVEL)], F.col("general"))).alias("above", "account")
+    totals = by_account.select("*", levels).groupBy("book_id", (F.col("above") + 1).alias("level"), "account")
+    totals = totals.agg(*[F.sum(c).alias(c) for c in ("opening", "debit", "credit")])
+    labels = account_labels(accounts).select("book_id", "account", F.lit(GENERAL_LEVEL).alias("level"), "account_label")
+    return totals.join(labels, ["book_id", "account", "level"], "left").select(
+        "book_id",
+        "level",
+        "account",
+        F.coalesce("account_label", F.lit("")).alias("label"),
+        *[to_money(c).alias(c) for c in ("opening", "debit", "credit")],
+        to_money(F.col("opening") + F.col("debit") - F.col("credit")).alias("closing"),
+    )
+
+
 def tax_audit_lines(entries: DataFrame, books: DataFrame, accounts: DataFrame, deduplicated: bool = False) -> DataFrame:
     """The accounting lines of every book's fiscal year with their entry's
     number, general account and, for customers and suppliers, party account."""
     settings = book_settings(books).drop("company_name")
     text = lambda c: F.coalesce(c, F.lit(""))
     lines = _within_year(dated_lines(entries, ["journal", "voucher", "label"], deduplicated), settings)
-    control = F.when(F.col("account").startswith(F.col("supplier_prefix")), _control("supplier_control", DEFAULT_SUPPLIER_CONTROL)).when(
-        F.col("account").startswith(F.col("customer_prefix")), _control("customer_control", DEFAULT_CUSTOMER_CONTROL)
-    )
+    control = _control_account()
     lines = lines.select(
         "book_id", "entry_id", "journal", "entry_date", F.coalesce(control, "account").alias("general_account"),
         F.when(control.isNotNull(), F.col("account")).otherwise("").alias("party_account"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import balances, books, posting, summary
 from ledgerspark.sources import Tables
+from ledgerspark.sources.load import write_by_book
 from ledgerspark.storage import new_work_dir, write_table
 
 
@@ -191,8 +192,8 @@ def run_posting(
     batch_path = f"{out_root}/posted_lines.parquet"
     posting.ledger_rows(result.lines, entered_at, keep=("seq",)).write.mode("overwrite").parquet(batch_path)
     written = spark.read.parquet(batch_path)
-    written.drop("seq").write.mode("append").partitionBy("book_id").parquet(f"{out_root}/entries.parquet")
-    result.created_accounts.write.mode("append").partitionBy("book_id").parquet(f"{out_root}/accounts.parquet")
+    write_by_book(written.drop("seq"), "entries", out_root, mode="append")
+    write_by_book(result.created_accounts, "accounts", out_root, mode="append")
     result.rejected.write.mode("overwrite").parquet(f"{out_root}/rejected_postings.parquet")
     result.refused_accounts.write.mode("overwrite").parquet(f"{out_root}/refused_accounts.parquet")
     return posting.PostingResult(

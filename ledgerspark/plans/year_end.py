@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import year_end
+from ledgerspark.operators import balance_history, open_items, year_end
 from ledgerspark.schemas import POSTINGS
 from ledgerspark.sources import Tables
 from ledgerspark.sources.export import write_audit_files
@@ -39,3 +39,26 @@ def tax_audit_file(spark: SparkSession, root: str) -> DataFrame:
     lines = write_table(year_end.tax_audit_lines(t.entries, t.books, t.accounts), out, "lines")
     write_audit_files(lines, f"{out}/files")
     return lines
+
+
+def match_open_items(spark: SparkSession, root: str) -> DataFrame:
+    """Match payments with the invoices they settle. The matches and the chart with
+    its next letters moved past them are written to a new folder; the matches are
+    returned."""
+    t = Tables(spark, root)
+    out = new_work_dir(spark, "matched-items")
+    matches = write_table(open_items.match_open_items(t.entries, t.books, t.accounts), out, "matches")
+    write_table(open_items.chart_after_matching(t.accounts, matches), out, "accounts")
+    return matches
+
+
+def trial_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Every book's trial balance with subtotals by account number."""
+    t = Tables(spark, root)
+    return year_end.trial_balance(t.entries, t.books, t.accounts)
+
+
+def balances_at_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's balance at each month end of its book's ledger."""
+    t = Tables(spark, root)
+    return balance_history.balances_at_dates(t.entries, t.books)

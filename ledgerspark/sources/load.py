@@ -22,11 +22,14 @@ def clean_table(df: DataFrame) -> DataFrame:
     return null_no_dates(df).distinct()
 
 
-def write_by_book(df: DataFrame, name: str, out_root: str) -> None:
-    """Write ``df`` as ``<out_root>/<name>.parquet`` partitioned by book_id."""
+def write_by_book(df: DataFrame, name: str, out_root: str, mode: str = "overwrite", other_books: str = "static") -> None:
+    """Write ``df`` as ``<out_root>/<name>.parquet`` partitioned by book_id. By
+    default it replaces the whole table; with ``other_books="dynamic"`` only the
+    books that ``df`` holds, and with ``mode="append"`` nothing."""
     (
         df.hint("rebalance", "book_id")
-        .write.mode("overwrite")
+        .write.mode(mode)
+        .option("partitionOverwriteMode", other_books)
         .partitionBy("book_id")
         .parquet(table_path(out_root, name))
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,3 +42,17 @@ def write_table(df: DataFrame, out_root: str, name: str) -> DataFrame:
     path = f"{out_root}/{name}.parquet"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def mark_finished(spark: SparkSession, out_root: str) -> None:
+    """Note under ``out_root`` that all its tables are written."""
+    spark.range(1).write.mode("overwrite").parquet(f"{out_root}/finished.parquet")
+
+
+def is_finished(spark: SparkSession, out_root: str) -> bool:
+    """Whether an earlier run noted that all tables under ``out_root`` are written."""
+    try:
+        spark.read.parquet(f"{out_root}/finished.parquet")
+    except AnalysisException:
+        return False
+    return True

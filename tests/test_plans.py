@@ -13,7 +13,7 @@ import pytest
 
 from tables import sf_dir
 
-PLAN_MODULES = ["ledger", "maintenance", "payroll", "review", "loading", "year_end"]
+PLAN_MODULES = ["ledger", "maintenance", "payroll", "review", "loading", "year_end", "audit"]
 # Jobs that write their outputs as they run; their plans are checked by their own tests.
 WRITING = {"load_ledger_tables", "load_payroll_tables"}
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"]
@@ -54,3 +54,16 @@ def test_journal_summary_scans_the_ledger_once(spark):
     text = plan_text(ledger.journal_summary(spark, sf_dir("sf0.001")))
     scans = [line for line in text.splitlines() if line.startswith("Location:") and "entries.parquet" in line]
     assert len(scans) == 1
+
+
+def test_reconciling_balances_scans_the_ledger_twice(spark):
+    from ledgerspark.plans import maintenance
+
+    # Adaptive plans show a reused exchange only once they have run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(maintenance.reconcile_balances(spark, sf_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = [line for line in text.splitlines() if line.startswith("Location:") and "entries.parquet" in line]
+    assert len(scans) == 2
