@@ -3,18 +3,18 @@
 A text's k-mers are its runs of five words, labelled by their occurrence so
 that repeated ones differ. For each of several hash functions the sketch takes
 the few least k-mers and keeps them in text order; texts that share such a
-tuple are candidates. Short texts have too few k-mers for that to find all near
-copies, so they are also candidates if they share one of their first k-mers by
-value, as any two at SIMILARITY must. Candidates are verified by a banded alignment: two texts are near-duplicates if the aligned
-k-mers are at least SIMILARITY of all distinct ones. Classes are the connected
-components of these links.
+tuple are candidates. Candidates are verified by a banded alignment: two texts are
+near-duplicates if the aligned k-mers are at least SIMILARITY of all distinct ones.
+Classes are the connected components of these links.
 
 Equal texts are sketched into one node. Inside a bucket of candidates, all are
 first compared with one member chosen at random; only those that this leaves in
 different classes are compared with each other, so a large group of copies
 costs few comparisons and no link between classes is lost. Where a common
 passage puts many unlike texts in a bucket, only those are compared that share
-one of their rarest k-mers, as any two texts at SIMILARITY must.
+one of their rarest k-mers, as any two texts at SIMILARITY must. Short texts have
+too few k-mers for tuples to find all near copies, so they are compared in that way
+as well.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ KMER_WORDS, SIMILARITY = 5, 0.8
 #: a tuple with probability 1 - (1 - 0.8**6)**32, over 0.9999, if they are long,
 #: and over 0.9997 from SHORT on.
 HASHES, LEAST = 32, 6
-#: Two texts of up to so many k-mers at SIMILARITY always share a tuple.
+#: Texts of up to so many k-mers are also searched by their rarest ones.
 SHORT = 30
 #: Hashes held at once while a text is sketched, about.
 HASHED_TOGETHER = 1 << 20
@@ -98,9 +98,7 @@ def _sequences(labelled: np.ndarray) -> np.ndarray:
 
 
 def sketch(labelled: np.ndarray) -> np.ndarray:
-    """For each hash function, a hash of the least k-mers in text order; of a
-    short text also its first k-mers by value. Two texts that have `common` k-mers
-    in common share one before the last `common` - 1 of each."""
+    """For each hash function, a hash of the least k-mers in text order."""
     least, at_once = min(LEAST, len(labelled)), max(1, HASHED_TOGETHER // len(labelled))
     out = []
     for i in range(0, HASHES, at_once):
@@ -108,9 +106,6 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
         hashed ^= hashed >> np.uint64(32)
         places = np.sort(np.argpartition(hashed, least - 1, axis=1)[:, :least], axis=1)
         out.append(_sequences(labelled[places]))
-    if len(labelled) <= SHORT:
-        common = int(np.ceil(SIMILARITY * len(labelled) - 1e-9))
-        out.append(np.sort(labelled)[: len(labelled) - common + 1])
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
@@ -269,7 +264,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     few = placed.where("NOT crowded")
     rest = few.alias("x").join(few.alias("y"), (F.col("x.tuple") == F.col("y.tuple")) & (F.col("x.component") > F.col("y.component")) & alike("x.n_kmers", "y.n_kmers"))
     rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-    crowded = placed.where("crowded").select(F.col("node").alias("row"), "component").distinct()
+    crowded = placed.where("crowded").select(F.col("node").alias("row"), "component")
+    # A near copy of a short text may itself be a little longer.
+    short = texts.where(F.col("n_kmers").between(1, int(SHORT / SIMILARITY) + 1)).select(F.col("row").alias("node"))
+    short = short.join(classes, "node", "left").select(F.col("node").alias("row"), F.coalesce("component", "node").alias("component"))
+    crowded = written(crowded.unionAll(short).distinct(), "searched-by-rare-kmers")
     if not crowded.isEmpty():
         rest = rest.unionAll(_sharing_rare_kmers(texts.join(crowded, "row")))
     rest = rest.distinct()

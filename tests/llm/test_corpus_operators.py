@@ -212,13 +212,27 @@ def test_short_near_copies_share_a_class(spark):
     assert all((classes[10 * n + 1] == 10 * n) == (n >= 8) for n in range(7, 15))
 
 
-@pytest.mark.parametrize(("fewer", "more"), [(8, 10), (9, 11), (12, 15), (20, 25), (24, 30)])
-def test_short_near_copies_always_share_a_tuple(fewer, more):
-    for seed in range(1500):
-        words = prose(seed, more + 4).split()
-        a, b = (near_duplicates.kmers(" ".join(words[:n])) for n in (fewer + 4, more + 4))
-        assert near_duplicates.similar(a, b)
-        assert len(np.intersect1d(near_duplicates.sketch(a), near_duplicates.sketch(b)))
+def test_short_near_copies_are_always_found(spark):
+    sizes, texts = [(8, 10), (9, 11), (12, 15), (20, 25), (24, 30), (30, 37)], []
+    for k in range(6000):
+        fewer, more = sizes[k % len(sizes)]
+        words = prose(k, more + 4).split()
+        texts += [(2 * k, " ".join(words[: fewer + 4])), (2 * k + 1, " ".join(words))]
+        assert near_duplicates.similar(*(near_duplicates.kmers(t) for _, t in texts[-2:]))
+    classes = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert all(r.class_id == r.doc_id - r.doc_id % 2 for r in classes)
+
+
+def test_texts_to_learn_from_are_chosen_by_hash(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEARNT", 20)
+    texts = [(k, prose(k // 2, 20)) for k in range(200)] + [(300, None), (301, "x" * 60_000), (None, "no id")]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(302)] + [(5, None)], "doc_id long, toxic int")
+    chosen, share = toxicity.learnable(documents(spark, texts), labels)
+    learnt = [k for k in range(200) if zlib.crc32(str(k).encode()) % 3 != 1]
+    assert share == sum(k % 5 == 0 for k in learnt) / len(learnt)
+    found = chosen.collect()
+    assert len(found) == len({(r.text, r.toxic) for r in found}) == 20 and sum(r.toxic for r in found) == 10
+    assert {(r.text, r.toxic) for r in found} <= {(prose(k // 2, 20), int(k % 5 == 0)) for k in learnt}
 
 
 def test_near_copies_are_found_among_texts_with_a_common_passage(spark):
