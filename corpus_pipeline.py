@@ -21,7 +21,7 @@ from ledgerspark.llm.toxicity import learnable, without_toxic
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
-    return without_toxic(docs, learnable(docs, corpus_table(spark, sf_dir, "labels")))
+    return without_toxic(docs, *learnable(docs, corpus_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
