@@ -9,8 +9,8 @@ half the window). Equal windows have equal fingerprints, so joining the
 distinct fingerprints of documents and items finds every shared window. Hits
 are then extended to the exact windows, compared as words.
 
-All steps are DataFrame functions. Documents are processed once for each
-distinct text.
+All steps are DataFrame functions. Every row is fingerprinted; texts with a shared
+fingerprint are then searched once for all their copies.
 """
 
 from __future__ import annotations
@@ -62,17 +62,24 @@ def with_fingerprints(df: DataFrame, length: int, column: str) -> DataFrame:
     return df.withColumn(column, F.slice(column, 1, starts))
 
 
-def _windows(df: DataFrame, lengths: list[int], keep: list[str]) -> DataFrame:
-    """Rows of (keep..., length, place, fingerprint, passage) for each window."""
+def _fingerprint_places(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Rows of (text_key, length, place, fingerprint) for each window of `texts`."""
     parts = []
     for length in lengths:
-        each = with_fingerprints(df, length, "fingerprints")
-        each = each.select(*keep, "words", F.posexplode("fingerprints").alias("place", "fingerprint"))
-        passage = F.array_join(F.slice("words", F.col("place") + 1, length), " ")
-        parts.append(each.select(*keep, F.lit(length).alias("length"), "place", "fingerprint", passage.alias("passage")))
+        # A plain explode would first compute all fingerprints once more to see whether there are any.
+        each = with_fingerprints(texts, length, "fingerprints").select("text_key", F.posexplode_outer("fingerprints").alias("place", "fingerprint"))
+        parts.append(each.select("text_key", F.lit(length).alias("length"), "place", "fingerprint"))
     return reduce(DataFrame.unionAll, parts)
 
 
+def _item_windows(items: DataFrame, length: int) -> DataFrame:
+    """Rows of (item_id, length, fingerprint, passage) for each window of `items`."""
+    each = with_fingerprints(items, length, "fingerprints")
+    each = each.select("item_id", "words", F.posexplode_outer("fingerprints").alias("place", "fingerprint"))
+    passage = F.array_join(F.slice("words", F.col("place") + 1, length), " ")
+    return each.select("item_id", F.lit(length).alias("length"), "fingerprint", passage.alias("passage"))
+
+
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per row of `documents` (doc_id, text): doc_id, n_words, n_hit (words in
     a shared window), n_items (items with a shared window), items_sha256 (of
@@ -99,9 +106,9 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
     item_windows = reduce(
         DataFrame.unionAll,
-        [_windows(items.where(F.col("length") == n).drop("length"), [n], ["item_id"]) for n in lengths],
+        [_item_windows(items.where(F.col("length") == n), n) for n in lengths],
     )
-    item_windows = written(item_windows.select("item_id", "length", "fingerprint", "passage").distinct(), "benchmark-windows")
+    item_windows = written(item_windows.distinct(), "benchmark-windows")
     # Windows with the same items share a group, so that a passage brings its items once.
     grouped = item_windows.groupBy("length", "passage").agg(
         F.hash(F.sum(F.xxhash64("item_id").cast("decimal(38,0)")), F.count("item_id")).cast("long").alias("low"),
@@ -132,11 +139,19 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         .distinct()
     )
     suspects = documents.select(key, "text").join(written(shared, "suspect-texts"), "text_key", "left_semi")
-    suspects = suspects.dropDuplicates(["text_key"]).select("text_key", words_of(F.col("text")).alias("words"))
+    # A few long texts may hold most of the words, so they are dealt out by text, not by size.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    suspects = suspects.dropDuplicates(["text_key"]).repartition(tasks, "text_key").select("text_key", words_of(F.col("text")).alias("words"))
+    suspects = written(suspects, "suspect-words")
     known = item_windows.select("length", "fingerprint").distinct()
+    # Only places whose fingerprint is an item's are compared as words.
+    places = _fingerprint_places(suspects, lengths).join(known, ["length", "fingerprint"], "left_semi")
+    places = places.groupBy("text_key").agg(F.collect_list(F.struct("length", "place")).alias("places"))
+    passage = lambda p: F.struct(p["length"].alias("length"), p["place"].alias("place"), F.array_join(F.slice("words", p["place"] + 1, p["length"]), " ").alias("passage"))
     found = (
-        _windows(suspects, lengths, ["text_key"])
-        .join(known, ["length", "fingerprint"], "left_semi")
+        suspects.join(places, "text_key")
+        .select("text_key", F.explode(F.transform("places", passage)).alias("w"))
+        .select("text_key", "w.*")
         .join(passages, ["length", "passage"])
         .select("text_key", "place", "length", "low", "high")
     )
