@@ -36,9 +36,11 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Texts aligned at once.
 TEXTS = 256
 #: A block of documents is full when it holds this many different links of documents.
-BLOCK_LINKS = 4_000_000
+BLOCK_LINKS = 1_000_000
 #: Windows remembered by one worker before it starts afresh (about 400 bytes each).
 REMEMBERED_WINDOWS = 300_000
+#: Room for a pair as one number: the product of both vocabularies' sizes.
+PAIR_BITS = 48
 #: What the piece vocabulary writes for a space.
 PIECE_SPACE = "▁"
 
@@ -76,63 +78,84 @@ class PieceEncoder(dict):
         self.token_bytes = [as_byte(p) for p in pieces]
         self._by_word = not any(PIECE_SPACE in p.lstrip(PIECE_SPACE) for p in pieces)
 
-    def __missing__(self, text: str) -> bytes:
-        self[text] = ids = self._whole(text)
-        return ids
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._model.encode(text), "<u4").tobytes()
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", ids).tobytes() for ids in self._model.encode(texts, num_threads=1)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        found = []
-        for text in texts:
-            words = text.split(" ")
-            by_word = self._by_word and all(words) and PIECE_SPACE not in text
-            found.append(b"".join(map(self.__getitem__, words)) if by_word else self._whole(text))
-        return found
+        split = [text.split(" ") if self._by_word and PIECE_SPACE not in text else [""] for text in texts]
+        split = [words if all(words) else None for words in split]
+        new = list(set().union(*[words for words in split if words]).difference(self))
+        self.update(zip(new, self._whole(new)))
+        return [b"".join(map(self.__getitem__, words)) if words else self._whole([text])[0] for text, words in zip(texts, split)]
 
 
 class Alignments(dict):
     """Numbers windows by their two id sequences, and knows for each window its
-    groups as text, its bytes (None where the two sides differ), the number of its
+    groups as text, its bytes (empty where the two sides differ), the number of its
     groups, and its linked pairs."""
 
     def __init__(self, a_bytes: list[bytes], b_bytes: list[bytes]):
-        self._a_bytes, self._b_bytes = a_bytes, b_bytes
+        self._sides = []
+        for token_bytes, last in ((a_bytes, "|"), (b_bytes, ";")):
+            names = np.array([[f"{i}{end}" for i in range(len(token_bytes))] for end in (",", last)], object)
+            self._sides.append((token_bytes, np.array([len(t) for t in token_bytes]), names))
         self.clear()
 
     def clear(self) -> None:
         super().clear()
         self.groups: list[str] = []
-        self.bytes: list[bytes | None] = []
+        self.bytes: list[bytes] = []
         self.n_groups, self.first, self.n_links, self.pairs = array("q"), array("q"), array("q"), array("q")
 
-    def __missing__(self, ids: tuple[bytes, bytes]) -> int:
-        a_ids, b_ids = (np.frombuffer(side, "<u4").tolist() for side in ids)
-        text = b"".join([self._a_bytes[i] for i in a_ids])
-        same = text == b"".join([self._b_bytes[i] for i in b_ids])
-        groups, before = [], len(self.pairs)
-        if same:
-            a_from = b_from = b_at = a_end = b_end = 0
-            for a_at, a in enumerate(a_ids, 1):
-                a_end += len(self._a_bytes[a])
-                while b_end < a_end:
-                    b_end += len(self._b_bytes[b_ids[b_at]])
-                    b_at += 1
-                if a_end == b_end:
-                    left, right = a_ids[a_from:a_at], b_ids[b_from:b_at]
-                    groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-                    self.pairs.extend([x * len(self._b_bytes) + y for x in left for y in right])
-                    a_from, b_from = a_at, b_at
-        self[ids] = number = len(self.groups)
-        self.groups.append(";".join(groups))
-        self.bytes.append(text if same else None)
-        self.n_groups.append(len(groups))
-        self.first.append(before)
-        self.n_links.append(len(self.pairs) - before)
-        return number
+    def numbers(self, windows: list[tuple[bytes, bytes]]) -> np.ndarray:
+        """The number of each window; new ones are aligned together."""
+        found = list(map(self.get, windows))
+        if None in found:
+            self._align(list(dict.fromkeys([w for w, n in zip(windows, found) if n is None])))
+            found = [self[w] if n is None else n for w, n in zip(windows, found)]
+        return np.array(found, np.int64)
+
+    def _align(self, windows: list[tuple[bytes, bytes]]) -> None:
+        """Adds windows whose two sides have equally many bytes."""
+        ids, ends, owners, spelt = [], [], [], []
+        for side, (token_bytes, lengths, _) in zip(zip(*windows), self._sides):
+            ids.append(np.frombuffer(b"".join(side), "<u4"))
+            ends.append(np.cumsum(lengths[ids[-1]]))
+            owners.append(np.repeat(np.arange(len(windows)), [len(w) // 4 for w in side]))
+            spelt.append(b"".join([token_bytes[i] for i in ids[-1].tolist()]))
+        total = len(spelt[0])
+        shared = np.zeros((2, total + 1), np.int64)
+        for row, stops in zip(shared, ends):
+            row[stops] = 1
+        shared = np.cumsum(shared[0] & shared[1])
+        groups = [shared[stops - 1] for stops in ends]  # how many groups end before the token does
+        members = [np.bincount(g, minlength=shared[-1]) for g in groups]
+
+        # Tokens of the second side that each of the first is linked with.
+        linked = members[1][groups[0]]
+        partner = np.repeat(np.cumsum(members[1])[groups[0]] - np.cumsum(linked), linked) + np.arange(linked.sum())
+        pairs = np.repeat(ids[0].astype(np.int64), linked) * len(self._sides[1][0]) + ids[1][partner]
+
+        # Ids as text: those of a group's first side, then those of its second.
+        order = np.argsort(np.concatenate([groups[0] * 2, groups[1] * 2 + 1]), kind="stable")
+        is_last = [np.diff(g, append=-1) != 0 for g in groups]
+        names = np.concatenate([side[2][last.astype(int), i] for side, last, i in zip(self._sides, is_last, ids)])[order]
+        new_window = np.diff(np.concatenate(owners)[order], append=-1) != 0
+        names[new_window] = [name[:-1] + "\n" for name in names[new_window]]
+
+        sizes = np.bincount(owners[0], linked, len(windows)).astype(np.int64)
+        group_owner = owners[0][is_last[0]]
+        stops = ends[0][np.diff(owners[0], append=-1) != 0].tolist()
+        texts = [(spelt[0][i:j], spelt[1][i:j]) for i, j in zip([0, *stops], stops)]
+        self.update(zip(windows, range(len(self), len(self) + len(windows))))
+        self.groups += "".join(names.tolist()).split("\n")[:-1]
+        self.bytes += [x if x == y else b"" for x, y in texts]
+        self.n_groups.frombytes(np.bincount(group_owner, minlength=len(windows)).tobytes())
+        self.first.frombytes((np.cumsum(sizes) - sizes + len(self.pairs)).tobytes())
+        self.n_links.frombytes(sizes.tobytes())
+        self.pairs.frombytes(pairs.tobytes())
 
 
 class Aligner:
@@ -144,41 +167,47 @@ class Aligner:
         self._lengths = [np.array([len(t) for t in side.token_bytes]) for side in (self.a, self.b)]
         self._spaced = [np.array([t.startswith(b" ") for t in side.token_bytes]) for side in (self.a, self.b)]
 
-    def _cut(self, a: bytes, b: bytes, size: int) -> list[tuple[bytes, bytes]]:
-        """The windows of a document of `size` bytes."""
-        at_anchor = np.ones(size, bool)
-        sides = []
-        for ids, lengths, spaced in zip((a, b), self._lengths, self._spaced):
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text the number of its tokens in both vocabularies (two rows); all
+        windows in order; and per text how many of them it has. A text that its
+        tokens don't spell has neither tokens nor windows."""
+        if len(self.windows) > REMEMBERED_WINDOWS:
+            self.windows.clear()
+        texts = [t or "" for t in texts]
+        expected = [b" " + t.encode() if t else b"" for t in texts]
+        sizes = np.array([len(e) for e in expected])
+        encoded, spelt = [self.a.encode(texts), self.b.encode(texts)], sizes > 0
+        for side, lengths in zip(encoded, self._lengths):
+            upto = np.concatenate([[0], np.cumsum(lengths[np.frombuffer(b"".join(side), "<u4")])])
+            spelt &= np.diff(upto[np.cumsum([len(ids) // 4 for ids in side])], prepend=0) == sizes
+        kept = np.flatnonzero(spelt).tolist()
+
+        first = np.cumsum(sizes[kept]) - sizes[kept]
+        anchors, sides = np.ones(sizes[kept].sum(), bool), []
+        for side, lengths, spaced in zip(encoded, self._lengths, self._spaced):
+            ids = b"".join([side[i] for i in kept])
             numbers = np.frombuffer(ids, "<u4")
             starts = np.cumsum(lengths[numbers]) - lengths[numbers]
-            marked = np.zeros(size, bool)
+            marked = np.zeros(len(anchors), bool)
             marked[starts[spaced[numbers]]] = True
-            at_anchor &= marked
+            anchors &= marked
             sides.append((ids, starts))
+        anchors[first] = True  # every document begins a window
         windows = []
         for ids, starts in sides:
-            ends = [*(np.flatnonzero(at_anchor[starts])[1:] * 4).tolist(), len(ids)]
-            windows.append([ids[i:j] for i, j in zip([0, *ends], ends)])
-        return list(zip(*windows))
+            cuts = [*(np.flatnonzero(anchors[starts]) * 4).tolist(), len(ids)]
+            windows.append([ids[i:j] for i, j in zip(cuts, cuts[1:])])
+        numbers = self.windows.numbers(list(zip(*windows)))
+        held = np.zeros(len(texts), np.int64)
+        held[kept] = np.bincount(np.searchsorted(first, np.flatnonzero(anchors), "right") - 1, minlength=len(kept))
 
-    def align(self, texts: list[str | None]) -> list[tuple[int, int, list[int]]]:
-        """Per text the number of its tokens in both vocabularies and its windows,
-        none of either where tokens don't spell the text."""
-        if len(self.windows) > REMEMBERED_WINDOWS:
-            self.windows.clear()
-        texts = [t or "" for t in texts]
-        found = []
-        for text, a, b in zip(texts, self.a.encode(texts), self.b.encode(texts)):
-            expected = b" " + text.encode()
-            sizes = [int(lengths[np.frombuffer(ids, "<u4")].sum()) for ids, lengths in zip((a, b), self._lengths)]
-            windows = []
-            if text and sizes == [len(expected)] * 2:
-                windows = list(map(self.windows.__getitem__, self._cut(a, b, len(expected))))
-                spelt = [self.windows.bytes[w] for w in windows]
-                if None in spelt or b"".join(spelt) != expected:
-                    windows = []
-            found.append((len(a) // 4, len(b) // 4, windows) if windows else (0, 0, []))
-        return found
+        known, at = self.windows.bytes, 0
+        for i in kept:
+            end = at + held[i]
+            if b"".join([known[w] for w in numbers[at:end].tolist()]) != expected[i]:
+                numbers, held[i], spelt[i] = np.delete(numbers, slice(at, end)), 0, False
+            at += held[i]
+        return np.array([[len(ids) // 4 for ids in side] for side in encoded]) * spelt, numbers, held
 
 
 def aligner(byte_path: str, piece_path: str) -> Aligner:
@@ -191,17 +220,15 @@ def aligner(byte_path: str, piece_path: str) -> Aligner:
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def _document_links(windows: list[list[int]], known: Alignments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different pairs linked in each document: its place, the pair, and how often."""
-    numbers = np.array([w for some in windows for w in some], np.int64)
-    owners = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
+def _document_links(numbers: np.ndarray, held: np.ndarray, known: Alignments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs linked in documents with so many windows each: how many
+    a document has, the pairs, and how often each is linked."""
     sizes = np.array(known.n_links)[numbers]
     firsts = np.array(known.first)[numbers] - (np.cumsum(sizes) - sizes)
     pairs = np.array(known.pairs)[np.repeat(firsts, sizes) + np.arange(sizes.sum())]
-    order = np.lexsort((pairs, np.repeat(owners, sizes)))
-    owners, pairs = np.repeat(owners, sizes)[order], pairs[order]
-    new = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(pairs, prepend=-1))
-    return owners[new], pairs[new], np.diff(new, append=len(pairs))
+    owners = np.repeat(np.repeat(np.arange(len(held)), held), sizes)
+    found, times = np.unique(owners << PAIR_BITS | pairs, return_counts=True)
+    return np.bincount(found >> PAIR_BITS, minlength=len(held)), found & ((1 << PAIR_BITS) - 1), times
 
 
 def aligned_blocks(documents: DataFrame, byte_path: str, piece_path: str, keep_groups: bool) -> DataFrame:
@@ -229,20 +256,17 @@ def aligned_blocks(documents: DataFrame, byte_path: str, piece_path: str, keep_g
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
-                found = own.align(part.column("text").to_pylist())
-                windows = [w for _, _, w in found]
-                owners, pairs, times = _document_links(windows, own.windows)
-                texts = [";".join([own.windows.groups[w] for w in some]) for some in windows]
-                new = [
-                    [n for n, _, _ in found], [n for _, n, _ in found],
-                    *[[sum([values[w] for w in some]) for some in windows] for values in (own.windows.n_groups, own.windows.n_links)],
-                    [sha256(t.encode()).hexdigest() if t else "" for t in texts], texts,
-                ]
+                tokens, windows, sizes = own.align(part.column("text").to_pylist())
+                links.append(_document_links(windows, sizes, own.windows))
+                ends = np.cumsum(sizes)
+                sums = [np.diff(np.concatenate([[0], np.cumsum(np.array(n)[windows])])[ends], prepend=0) for n in (own.windows.n_groups, own.windows.n_links)]
+                groups = [own.windows.groups[w] for w in windows.tolist()]
+                texts = [";".join(groups[i:j]) for i, j in zip([0, *ends.tolist()], ends.tolist())]
                 columns["doc_ids"].append(part.column("doc_id"))
-                for values, more in zip(list(columns.values())[1:], new):
+                digests = [sha256(t.encode()).hexdigest() if t else "" for t in texts]
+                for values, more in zip(list(columns.values())[1:], (*tokens.tolist(), *[n.tolist() for n in sums], digests, texts)):
                     values += more
-                links.append((np.bincount(owners, minlength=len(windows)), pairs, times))
-                held += len(pairs)
+                held += len(links[-1][1])
                 if held >= BLOCK_LINKS:
                     yield block_row(number, columns, links)
                     columns, links, held, number = {n: [] for n in list(fields)[: 6 + keep_groups]}, [], 0, number + 1

@@ -79,7 +79,7 @@ def test_windows_are_remembered(monkeypatch):
     own.align(["one two one two", "two one"])
     assert len(own.windows) == 2
     monkeypatch.setattr(token_alignment, "REMEMBERED_WINDOWS", 1)
-    assert own.align(["three"])[0][2] == [0]
+    assert own.align(["three"])[1].tolist() == [0]
 
 
 def test_no_documents_give_no_rows(spark):
