@@ -293,6 +293,37 @@ def test_nested_articles_are_kept_whole(outer, body):
     assert html_text.text_under(blocks, html_text.main_container(blocks)).split() == re.sub("<[^>]*>", " ", article).split()
 
 
+def page_texts(spark, bodies):
+    pages = [(k, "http://a.example", f"<body>{body}</body>") for k, body in enumerate(bodies)]
+    return [r.text for r in sorted(html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect())]
+
+
+def test_links_around_blocks_are_links():
+    cards = "".join(f"<a href=/{k}><div class=card><h3>{prose(k, 9)}</h3><p>{prose(k + 50, 30)}</p></div></a>" for k in range(6))
+    html = f"<body><div class=story><p>{prose(1, 60)}</p></div><div class=tiles>{cards}</div>"
+    blocks = html_text.text_blocks(html)
+    assert html_text.text_under(blocks, html_text.main_container(blocks)) == prose(1, 60)
+    # A link that isn't closed ends with its block.
+    blocks = html_text.text_blocks(f"<div><p><a href=x>Go<p>{prose(1, 60)}</p><a href=y>{prose(2, 9)}</a></div>")
+    assert [linked for _, _, linked in blocks] == [2, 0, len(prose(2, 9))]
+
+
+@pytest.mark.parametrize("name", ["commentaires", "kommentare", "reader-feedback", "x7"])
+@pytest.mark.parametrize("outer", ["article", "div class=story"])
+def test_comments_under_any_name_are_dropped(spark, name, outer):
+    # Readers' comments, made up for the test.
+    comment = lambda k: f"<div class=e><p><time>{k} May</time></p><p>{prose(k, 25)}</p></div>"
+    bodies = [f"<{outer}><p class=author>Ann</p><p><time>1 May</time></p><p>{prose(k, 60)}</p></{outer.split()[0]}><section class={name}>{''.join(comment(10 * k + i) for i in range(k + 1))}</section>" for k in range(4)]
+    assert page_texts(spark, bodies) == [f"Ann\n1 May\n{prose(k, 60)}" for k in range(4)]
+
+
+def test_notices_that_repeat_on_a_host_are_dropped(spark):
+    bodies = [f"<div class=story><p>{prose(k, 60)}</p><div class=x7>{prose(99, 12)}</div><div class=more><p>{prose(k + 20, 20)}</p></div></div>" for k in range(4)]
+    assert page_texts(spark, bodies) == [f"{prose(k, 60)}\n{prose(k + 20, 20)}" for k in range(4)]
+    # Copies of one page don't make its parts notices.
+    assert page_texts(spark, bodies[:1] * 4) == [f"{prose(0, 60)}\n{prose(99, 12)}\n{prose(20, 20)}"] * 4
+
+
 def test_a_page_keeps_what_its_host_usually_lacks(spark):
     page = lambda intro: f"<div class=story>{intro}<div class=body><p>{prose(1, 60)}</p></div></div>"
     pages = [(k, "http://a.example", page("<p>Intro.</p>" if k == 0 else "")) for k in range(4)]
