@@ -20,12 +20,14 @@ from ledgerspark.llm.tables import corpus_table, written
 
 NEIGHBOURS = 10
 #: Vectors in a shard, about; edges of a node; beams while building and searching.
-SHARD_VECTORS, EDGES, BUILD_BEAM, SEARCH_BEAM = 4000, 32, 64, 256
+#: A search costs much the same in a larger shard, so shards are as large as one task
+#: can build in a few minutes.
+SHARD_VECTORS, EDGES, BUILD_BEAM, SEARCH_BEAM = 16_000, 32, 64, 256
 #: How much closer to a kept neighbour than to the node a dropped one is.
 RELAXED = 1.2
 BATCH = 256
-#: Queries searched together in one row.
-QUERY_BLOCK = 512
+#: Queries searched together in one row, and blocks of them that one task takes through a shard.
+QUERY_BLOCK, TASK_BLOCKS = 512, 32
 #: One vector in so many is a query of the registered job.
 QUERIED = 100
 
@@ -157,6 +159,12 @@ def search_index(index: DataFrame, queries: DataFrame, neighbours: int = NEIGHBO
     numbered = queries.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("dimensions"))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     numbered = numbered.groupBy("dimensions", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+    # Every shard meets every block of queries, each shard and part of the blocks in its own task.
+    parts = -(-blocks // TASK_BLOCKS)
+    shards = index.groupBy("dimensions").agg(F.collect_list("shard").alias("shards"))  # one number for each SHARD_VECTORS vectors
+    asked = numbered.join(F.broadcast(shards), "dimensions").select("dimensions", "queries", F.explode("shards").alias("shard"), F.pmod("block", F.lit(parts)).alias("part"))
+    graphs = index.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    keys, tasks = ["dimensions", "shard", "part"], max(1, 2 * parts * index.count())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +182,7 @@ def search_index(index: DataFrame, queries: DataFrame, neighbours: int = NEIGHBO
                 columns = zip(*found) if found else ([], [], [])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
-    found = index.join(numbered, "dimensions").select("vectors", "dimensions", "owners", "edges", "start", "queries")
+    found = graphs.repartition(tasks, *keys).join(asked.repartition(tasks, *keys), keys).select("vectors", "dimensions", "owners", "edges", "start", "queries")
     found = found.mapInArrow(search, "query_id long, vec_id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
