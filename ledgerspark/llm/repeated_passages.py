@@ -9,8 +9,9 @@ neighbours, as in runs of a word, fall on one side and stay cut apart.
 After the rounds a symbol has at most 2**ROUNDS words, and whether a place is
 cut is settled by fewer words than that on either side. So every window of 35
 words holds a cut that begins PHRASE of its words and is found wherever the
-window repeats. Phrases that occur once rule out nearly all windows; the others
-are compared by the hash of their whole word sequence.
+window repeats. Spark counts how often each phrase occurs in the corpus. Those that
+occur once rule out nearly all windows; the others are counted in the same way, by
+two hashes of their whole word sequence. Each distinct text takes part once.
 """
 
 from __future__ import annotations
@@ -30,8 +31,6 @@ WINDOW, ROUNDS = 35, 3
 #: Words of a phrase: what a window has beyond the context of a cut and the
 #: longest symbol.
 PHRASE = WINDOW - 2 * 2**ROUNDS + 1
-#: Hashes compared in one group, about.
-COMPARED_TOGETHER = 1 << 21
 TEXTS, REMEMBERED_WORDS = 512, 500_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -61,7 +60,8 @@ def word_names(words: list[str]) -> np.ndarray:
 
 
 def sequence_hashes(names: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the `length` words from each place on."""
+    """The hash of the `length` words from each place on. Names changed
+    beforehand give an independent second one."""
     if len(names) < length:
         return names[:0]
     out, step = names.copy(), 1  # hashes of the `step` words from each place on
@@ -98,45 +98,19 @@ def phrases(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def repeated(table: DataFrame, total: int) -> DataFrame:
-    """Of the hashes (binary) of each row (long), those that occur elsewhere
-    too: rows of (row, hashes). Tasks exchange packed hashes, grouped by value;
-    `total` is how many there are."""
-    groups = max(1, -(-total // COMPARED_TOGETHER))
+def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    """One list for each array."""
+    ends = np.cumsum([0, *map(len, values)])
+    joined = np.concatenate(values) if values else np.empty(0)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(joined.astype(kind.to_pandas_dtype(), copy=False), kind))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [np.frombuffer(x.as_py(), "<u8") for x in batch.column("hashes")]
-            hashes = np.concatenate(values)
-            owners = np.repeat(np.arange(len(values), dtype="<u4"), [len(v) for v in values])
-            group = (_mixed(hashes) % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            ends = np.searchsorted(group[order], np.arange(groups + 1))
-            rows = batch.column("row").to_numpy(zero_copy_only=False)
-            out = []
-            for g in range(groups):
-                part = order[ends[g] : ends[g + 1]]
-                if len(part):
-                    used, owner = np.unique(owners[part], return_inverse=True)
-                    out.append((g, rows[used].astype("<i8").tobytes(), owner.astype("<u4").tobytes(), hashes[part].tobytes()))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *[pa.binary()] * 3))], ["part", "rows", "owners", "hashes"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table[name]]
-        rows = np.concatenate([r[o] for r, o in zip(read("rows", "<i8"), read("owners", "<u4"))])
-        hashes = np.concatenate(read("hashes", "<u8"))
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        again = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-        again = again[np.argsort(rows[again], kind="stable")]
-        owners, first = np.unique(rows[again], return_index=True)
-        found = [np.unique(h).tobytes() for h in np.split(hashes[again], first[1:])] if len(owners) else []
-        return pa.table({"row": pa.array(owners, pa.int64()), "hashes": pa.array(found, pa.binary())})
-
-    dealt = table.select("row", "hashes").mapInArrow(deal, "part int, rows binary, owners binary, hashes binary")
-    found = dealt.groupBy("part").applyInArrow(compare, "row long, hashes binary")
-    return found.groupBy("row").agg(F.aggregate(F.collect_list("hashes"), F.lit(b""), lambda x, y: F.concat(x, y)).alias("hashes"))
+
+def repeated(table: DataFrame, *names: str) -> DataFrame:
+    """The places of each row whose sequence, known by the lists `names` beside
+    the list of places, occurs more than once in the table: row and places."""
+    each = table.select("row", F.explode(F.arrays_zip("places", *names)).alias("at")).select("row", "at.*")
+    again = each.groupBy(*names).agg(F.count("*").alias("n")).where("n > 1").select(*names)
+    return each.join(again, list(names), "left_semi").groupBy("row").agg(F.collect_list("places").alias("places"))
 
 
 def _digest(words: list[str]) -> str:
@@ -144,7 +118,7 @@ def _digest(words: list[str]) -> str:
 
 
 def _scan(texts: DataFrame) -> DataFrame:
-    """text_key, n_words, sha256 and phrase hashes of every text."""
+    """text_key, n_words, sha256 and the phrases of every text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,33 +126,36 @@ def _scan(texts: DataFrame) -> DataFrame:
                 part, out = batch.slice(at, TEXTS), []
                 for text in part.column("text").to_pylist():
                     words = WORD.findall(text or "")
-                    out.append((len(words), _digest(words), phrases(word_names(words))[1].tobytes()))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), *columns], ["doc_id", "text_key", "n_words", "sha256", "hashes"])
+                    out.append((len(words), _digest(words), *phrases(word_names(words))))
+                counts, digests, places, hashes = zip(*out)
+                columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), _lists(places, pa.int32()), _lists([h.view(np.int64) for h in hashes], pa.int64())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), *columns], ["doc_id", "text_key", "n_words", "sha256", "places", "hash"])
 
     doc_type = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_type}, text_key struct<a: long, b: int, c: int>, n_words long, sha256 string, hashes binary"
+    schema = f"doc_id {doc_type}, text_key struct<a: long, b: int, c: int>, n_words long, sha256 string, places array<int>, hash array<long>"
     return texts.mapInArrow(scan, schema)
 
 
 def _candidate_windows(texts: DataFrame) -> DataFrame:
-    """The hashes of those windows of each text that hold a repeated phrase."""
+    """Those windows of each text that hold a repeated phrase."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, known in zip(batch.column("text").to_pylist(), batch.column("hashes").to_pylist()):
-                names = word_names(WORD.findall(text))
-                places, found = phrases(names)
-                places = places[np.isin(found, np.frombuffer(known, "<u8"))]
-                hashes = sequence_hashes(names, WINDOW)
-                near = np.zeros(len(names) + 1, np.int64)
-                np.add.at(near, np.maximum(places - (WINDOW - PHRASE), 0), 1)
-                np.add.at(near, places + 1, -1)
-                out.append(hashes[np.cumsum(near)[: len(hashes)] > 0].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), pa.array(out, pa.binary())], ["row", "text", "hashes"])
-
-    return texts.select("row", "text", "hashes").mapInArrow(windows, "row long, text string, hashes binary")
+            for at in range(0, batch.num_rows, TEXTS):
+                part, found, hashes, checks = batch.slice(at, TEXTS), [], [], []
+                for text, known in zip(part.column("text").to_pylist(), part.column("places")):
+                    names, places = word_names(WORD.findall(text)), known.values.to_numpy()
+                    near = np.zeros(len(names) + 1, np.int64)
+                    np.add.at(near, np.maximum(places - (WINDOW - PHRASE), 0), 1)
+                    np.add.at(near, places + 1, -1)
+                    starts = np.flatnonzero(np.cumsum(near)[: len(names) - WINDOW + 1] > 0)
+                    found.append(starts)
+                    hashes.append(sequence_hashes(names, WINDOW)[starts].view(np.int64))
+                    checks.append(sequence_hashes(_mixed(names ^ _MIX), WINDOW)[starts].view(np.int64))
+                columns = [_lists(found, pa.int32()), _lists(hashes, pa.int64()), _lists(checks, pa.int64())]
+                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("text"), *columns], ["row", "text", "places", "hash", "check"])
+
+    return texts.select("row", "text", "places").mapInArrow(windows, "row long, text string, places array<int>, hash array<long>, check array<long>")
 
 
 def _without(texts: DataFrame, keep_text: bool) -> DataFrame:
@@ -187,11 +164,10 @@ def _without(texts: DataFrame, keep_text: bool) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, known in zip(batch.column("text").to_pylist(), batch.column("hashes").to_pylist()):
-                words = WORD.findall(text)
-                starts = np.flatnonzero(np.isin(sequence_hashes(word_names(words), WINDOW), np.frombuffer(known, "<u8")))
+            for text, known in zip(batch.column("text").to_pylist(), batch.column("places")):
+                words, starts = WORD.findall(text), known.values.to_numpy()
                 change = np.zeros(len(words) + 1, np.int64)
-                change[starts] += 1
+                np.add.at(change, starts, 1)
                 np.add.at(change, starts + WINDOW, -1)
                 covered = np.cumsum(change)[:-1] > 0
                 kept = [w for w, c in zip(words, covered.tolist()) if not c]
@@ -199,7 +175,7 @@ def _without(texts: DataFrame, keep_text: bool) -> DataFrame:
             columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column("row"), *columns[: 2 + keep_text]], ["row", "removed", "kept", "kept_text"][: 3 + keep_text])
 
-    return texts.select("row", "text", "hashes").mapInArrow(remove, "row long, removed long, kept string" + ", kept_text string" * keep_text)
+    return texts.select("row", "text", "places").mapInArrow(remove, "row long, removed long, kept string" + ", kept_text string" * keep_text)
 
 
 def remove_repeats(documents: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -210,26 +186,21 @@ def remove_repeats(documents: DataFrame, keep_text: bool = False) -> DataFrame:
 
     Null and empty texts have no words. Texts under WINDOW words are never
     touched, equal longer ones are removed whole, and so are repeated rows.
-    Windows are compared by 64-bit hashes. Other columns are ignored.
+    Windows are compared by 128 bits of hashes. Other columns are ignored.
     """
     keyed = documents.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
     rows = written(_scan(keyed).withColumn("row", F.monotonically_increasing_id()), "text-phrases")
-    total = lambda table: int(table.agg(F.sum(F.length("hashes"))).first()[0] or 0) // 8
+    texts = written(rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("row").alias("row")), "distinct-texts")
 
-    found = repeated(rows, total(rows))
-    suspects = rows.select("row", "text_key").join(found, "row").groupBy("text_key").agg(
-        F.count("*").alias("copies"), F.min_by(F.struct("row", "hashes"), "row").alias("one")
-    )
-    suspects = written(suspects.select("text_key", "copies", "one.row", "one.hashes"), "suspect-texts")
-    texts = keyed.select("text_key", "text").join(suspects, "text_key").dropDuplicates(["text_key"])
-    texts = written(_candidate_windows(texts), "candidate-windows")
-    copied = suspects.where("copies > 1").select("row", F.lit(True).alias("copied"))
-    windows = repeated(texts, total(texts))
-    cut = _without(texts.select("row", "text").join(windows, "row"), keep_text)
+    found = repeated(rows.where(F.size("hash") > 0).join(texts.select("row"), "row", "left_semi"), "hash")
+    suspects = written(texts.join(found, "row").select("text_key", "row", "places"), "suspect-texts")
+    suspects = keyed.select("text_key", "text").join(suspects, "text_key").dropDuplicates(["text_key"])
+    windows = written(_candidate_windows(suspects), "candidate-windows")
+    cut = _without(windows.select("row", "text").join(repeated(windows, "hash", "check"), "row"), keep_text)
 
     nothing = F.sha2(F.lit(""), 256)
-    results = suspects.select("text_key", "row").join(copied, "row", "left").join(cut, "row", "left").drop("row")
-    whole = F.coalesce("copied", F.lit(False))
+    whole = (F.col("copies") > 1) & (F.col("n_words") >= WINDOW)  # each of its windows occurs in the copy
+    results = texts.join(cut, "row", "left").drop("row")
     return rows.select("doc_id", "text_key", "n_words", "sha256").join(written(results, "cut-texts"), "text_key", "left").select(
         "doc_id",
         "n_words",
