@@ -11,7 +11,7 @@ cut is settled by fewer words than that on either side. So every window of 35
 words holds a cut that begins PHRASE of its words and is found wherever the
 window repeats. Spark counts how often each phrase occurs in the corpus. Those that
 occur once rule out nearly all windows; the others are counted in the same way, by
-two hashes of their whole word sequence. Each distinct text takes part once.
+two hashes of their whole word sequence. Copies of a text are cut once.
 """
 
 from __future__ import annotations
@@ -105,12 +105,13 @@ def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(joined.astype(kind.to_pandas_dtype(), copy=False), kind))
 
 
-def repeated(table: DataFrame, *names: str) -> DataFrame:
-    """The places of each row whose sequence, known by the lists `names` beside
-    the list of places, occurs more than once in the table: row and places."""
-    each = table.select("row", F.explode(F.arrays_zip("places", *names)).alias("at")).select("row", "at.*")
-    again = each.groupBy(*names).agg(F.count("*").alias("n")).where("n > 1").select(*names)
-    return each.join(again, list(names), "left_semi").groupBy("row").agg(F.collect_list("places").alias("places"))
+def repeated(table: DataFrame, known_by: list[str], found: str) -> DataFrame:
+    """Of the sequences that each row lists, those that occur more than once in
+    the table: row and their list `found`. The lists `known_by` tell sequences apart."""
+    lists = dict.fromkeys([*known_by, found])
+    each = table.select("row", F.explode(F.arrays_zip(*lists)).alias("at")).select("row", "at.*")
+    again = each.groupBy(*known_by).agg(F.count("*").alias("n")).where("n > 1").select(*known_by)
+    return each.join(again, known_by, "left_semi").groupBy("row").agg(F.collect_list(found).alias(found))
 
 
 def _digest(words: list[str]) -> str:
@@ -126,13 +127,13 @@ def _scan(texts: DataFrame) -> DataFrame:
                 part, out = batch.slice(at, TEXTS), []
                 for text in part.column("text").to_pylist():
                     words = WORD.findall(text or "")
-                    out.append((len(words), _digest(words), *phrases(word_names(words))))
-                counts, digests, places, hashes = zip(*out)
-                columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), _lists(places, pa.int32()), _lists([h.view(np.int64) for h in hashes], pa.int64())]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), *columns], ["doc_id", "text_key", "n_words", "sha256", "places", "hash"])
+                    out.append((len(words), _digest(words), phrases(word_names(words))[1].view(np.int64)))
+                counts, digests, hashes = zip(*out)
+                columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), _lists(hashes, pa.int64())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), *columns], ["doc_id", "text_key", "n_words", "sha256", "hash"])
 
     doc_type = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_type}, text_key struct<a: long, b: int, c: int>, n_words long, sha256 string, places array<int>, hash array<long>"
+    schema = f"doc_id {doc_type}, text_key struct<a: long, b: int, c: int>, n_words long, sha256 string, hash array<long>"
     return texts.mapInArrow(scan, schema)
 
 
@@ -143,8 +144,10 @@ def _candidate_windows(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part, found, hashes, checks = batch.slice(at, TEXTS), [], [], []
-                for text, known in zip(part.column("text").to_pylist(), part.column("places")):
-                    names, places = word_names(WORD.findall(text)), known.values.to_numpy()
+                for text, known in zip(part.column("text").to_pylist(), part.column("hash")):
+                    names = word_names(WORD.findall(text))
+                    places, phrase = phrases(names)
+                    places = places[np.isin(phrase.view(np.int64), known.values.to_numpy())]
                     near = np.zeros(len(names) + 1, np.int64)
                     np.add.at(near, np.maximum(places - (WINDOW - PHRASE), 0), 1)
                     np.add.at(near, places + 1, -1)
@@ -155,7 +158,7 @@ def _candidate_windows(texts: DataFrame) -> DataFrame:
                 columns = [_lists(found, pa.int32()), _lists(hashes, pa.int64()), _lists(checks, pa.int64())]
                 yield pa.RecordBatch.from_arrays([part.column("row"), part.column("text"), *columns], ["row", "text", "places", "hash", "check"])
 
-    return texts.select("row", "text", "places").mapInArrow(windows, "row long, text string, places array<int>, hash array<long>, check array<long>")
+    return texts.select("row", "text", "hash").mapInArrow(windows, "row long, text string, places array<int>, hash array<long>, check array<long>")
 
 
 def _without(texts: DataFrame, keep_text: bool) -> DataFrame:
@@ -192,11 +195,12 @@ def remove_repeats(documents: DataFrame, keep_text: bool = False) -> DataFrame:
     rows = written(_scan(keyed).withColumn("row", F.monotonically_increasing_id()), "text-phrases")
     texts = written(rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("row").alias("row")), "distinct-texts")
 
-    found = repeated(rows.where(F.size("hash") > 0).join(texts.select("row"), "row", "left_semi"), "hash")
-    suspects = written(texts.join(found, "row").select("text_key", "row", "places"), "suspect-texts")
-    suspects = keyed.select("text_key", "text").join(suspects, "text_key").dropDuplicates(["text_key"])
-    windows = written(_candidate_windows(suspects), "candidate-windows")
-    cut = _without(windows.select("row", "text").join(repeated(windows, "hash", "check"), "row"), keep_text)
+    suspects = written(texts.join(repeated(rows, ["hash"], "hash"), "row").select("text_key", "row", "hash"), "suspect-texts")
+    # Only suspect texts are moved to where their phrases are.
+    suspected = keyed.select("text_key", "text").join(suspects.select("text_key"), "text_key", "left_semi")
+    suspected = suspected.join(suspects, "text_key").dropDuplicates(["text_key"])
+    windows = written(_candidate_windows(suspected), "candidate-windows")
+    cut = _without(windows.select("row", "text").join(repeated(windows, ["hash", "check"], "places"), "row"), keep_text)
 
     nothing = F.sha2(F.lit(""), 256)
     whole = (F.col("copies") > 1) & (F.col("n_words") >= WINDOW)  # each of its windows occurs in the copy
