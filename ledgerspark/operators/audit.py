@@ -1,15 +1,22 @@
-"""What an auditor looks at: items entered twice, and unusual amounts."""
+"""What an auditor looks at: broken bookkeeping rules, items entered twice, and
+unusual amounts."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.books import book_settings
+from ledgerspark.operators.ledger import CENTRE_LINE, DUE_DATE_LINE, accounting_lines, distinct_lines
 from ledgerspark.operators.posting import VOUCHER_LENGTH
 from ledgerspark.operators.year_end import dated_lines
 
 LEDGER, BATCH = "ledger", "batch"
+#: Classes that accounts of a ledger may begin with.
+VALID_ACCOUNT = "^[0-79]"
 #: Days that the dates of a repeated item may lie apart.
 REPEATED_WITHIN = 7
 #: Accounts with fewer lines have no usual range.
@@ -76,6 +83,42 @@ def find_repeated_invoices(entries: DataFrame, postings: DataFrame, books: DataF
     )
 
 
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Whether `columns` are equal, nulls included. Unlike plain equality this adds no
+    filter to either side, so that several joins can share one read of the ledger."""
+    return reduce(and_, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
+def audit_ledgers(entries: DataFrame, accounts: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Entries and lines that break a bookkeeping rule, one row per fault.
+
+    * ``unbalanced``: the lines of one journal, date and voucher don't balance; the
+      lowest id stands for them, and ``difference`` is their debits less credits.
+    * ``unknown_account``: the account isn't in the book's chart.
+    * ``invalid_account``: the account is empty or begins with no valid class.
+    * ``stray_companion``: a cost-centre or due-date line doesn't follow the
+      accounting line that it repeats.
+    """
+    lines = accounting_lines(entries, ["account", "journal", "period", "day", "voucher", "folio_line", "debit", "credit"], deduplicated)
+    fault = lambda name: F.lit(name).alias("fault")
+    none = F.lit(None).cast("decimal(19,2)").alias("difference")
+
+    date, voucher = F.date_add("period", F.col("day") - 1).alias("date"), F.coalesce("voucher", F.lit("")).alias("of_voucher")
+    sums = lines.groupBy("book_id", "journal", date, voucher).agg(F.min("entry_id").alias("entry_id"), F.sum(F.col("debit") - F.col("credit")).alias("difference"))
+    unbalanced = sums.filter("difference != 0").select("book_id", "entry_id", fault("unbalanced"), F.col("difference").cast("decimal(19,2)"))
+
+    chart = accounts.select("book_id", "account").distinct().withColumn("known", F.lit(True))
+    valid = F.coalesce(lines["account"], F.lit("")).rlike(VALID_ACCOUNT)
+    faults = F.array_compact(F.array(F.when(F.col("known").isNull(), "unknown_account"), F.when(~valid, "invalid_account")))
+    misplaced = lines.join(chart, _same(lines, chart, ["book_id", "account"]), "left").select(lines["book_id"], lines["entry_id"], F.explode(faults).alias("fault"), none)
+
+    repeated = ["account", "folio_line", "debit", "credit"]
+    companions = distinct_lines(entries.filter(F.col("line_type").isin(CENTRE_LINE, DUE_DATE_LINE)), repeated, deduplicated)
+    parents = lines.select("book_id", (F.col("entry_id") + 1).alias("entry_id"), *repeated)
+    stray = companions.join(parents, _same(companions, parents, ["book_id", "entry_id", *repeated]), "left_anti")
+    return unbalanced.unionByName(misplaced).unionByName(stray.select("book_id", "entry_id", fault("stray_companion"), none))
+
+
 def unusual_amounts(entries: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Lines whose amount lies far outside their account's usual range, with the
     range's ends ``low`` and ``high``.

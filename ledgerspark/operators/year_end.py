@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions import first_char, no_date_to_null, to_money
 from ledgerspark.operators.balances import account_labels
-from ledgerspark.operators.books import DEFAULT_CUSTOMER_CONTROL, DEFAULT_SUPPLIER_CONTROL, book_settings
+from ledgerspark.operators.books import DEFAULT_CUSTOMER_CONTROL, DEFAULT_SUPPLIER_CONTROL, LEDGER_KIND, PAYROLL_KIND, book_settings
 from ledgerspark.operators.ledger import OPENING_JOURNAL, accounting_lines
+from ledgerspark.operators.payroll import leave_provision
 
 # Accounts that take the year's result: a loss and a profit.
 LOSS_ACCOUNT = "12900000"
 PROFIT_ACCOUNT = "12000000"
+# Accounts and journal of the paid-leave provision.
+LEAVE_EXPENSE = "64120000"
+LEAVE_OWED = "42820000"
+CLOSING_JOURNAL = "OD"
 # Level of whole general accounts; lower levels are their first characters.
 GENERAL_LEVEL = 4
 
@@ -88,6 +93,58 @@ def _within_year(lines: DataFrame, settings: DataFrame) -> DataFrame:
     return lines.join(settings, "book_id").filter(F.col("entry_date").between(F.col("fy_start"), F.col("fy_end")))
 
 
+def year_balances(entries: DataFrame, books: DataFrame, accounts: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Closing balance (debit less credit in the fiscal year) of every account that
+    is in its book's chart or has lines in the year."""
+    years = book_settings(books).select("book_id", "fy_start", "fy_end")
+    moved = _within_year(dated_lines(entries, [], deduplicated), years).select("book_id", "account", (F.col("debit") - F.col("credit")).alias("amount"))
+    charted = accounts.select("book_id", "account", F.lit(0).cast("decimal(19,2)").alias("amount"))
+    return moved.unionByName(charted).groupBy("book_id", "account").agg(to_money(F.sum("amount")).alias("balance"))
+
+
+def _valued_payslips(payslips: DataFrame) -> DataFrame:
+    # Names don't matter here, so payslips of unknown employees count too.
+    return leave_provision(payslips.distinct().withColumn("name", F.lit("")))
+
+
+def unvalued_payslips(payslips: DataFrame) -> DataFrame:
+    """Payslips whose paid-leave provision is null because an input is missing."""
+    return _valued_payslips(payslips).filter(F.col("total_provision").isNull()).select("book_id", "employee_id", "period")
+
+
+def book_leave_provision(payslips: DataFrame, books: DataFrame) -> DataFrame:
+    """Two lines for each ledger that carry its company's paid-leave provision at
+    year end: an expense and what is owed to employees, the other way round if the
+    provision is negative.
+
+    A ledger's payroll books have its company code. Of each, the payslips of the last
+    month up to the ledger's year end count; those without a provision are left out.
+    """
+    months = _valued_payslips(payslips).groupBy(F.col("book_id").alias("payroll"), "period").agg(F.sum("total_provision").alias("total"))
+    ledgers = books.filter(F.col("kind") == LEDGER_KIND).select("book_id", "company_code", "fy_end")
+    payrolls = books.filter(F.col("kind") == PAYROLL_KIND).select(F.col("book_id").alias("payroll"), "company_code")
+    last = (
+        ledgers.join(payrolls, "company_code")
+        .join(months, "payroll")
+        .filter(F.col("period") <= F.col("fy_end"))
+        .groupBy("book_id", "fy_end", "payroll")
+        .agg(F.max_by("total", "period").alias("total"))
+    )
+    amounts = last.groupBy("book_id", "fy_end").agg(F.bround(F.sum("total"), 2).alias("amount")).filter(F.col("amount") != 0)
+    side = lambda account, amount: F.struct(F.lit(account).alias("account"), amount.alias("amount"))
+    sides = F.explode(F.array(side(LEAVE_EXPENSE, F.col("amount")), side(LEAVE_OWED, -F.col("amount")))).alias("side")
+    zero = F.lit(0)
+    return amounts.select("book_id", "fy_end", sides).select(
+        "book_id",
+        "side.account",
+        F.lit(CLOSING_JOURNAL).alias("journal"),
+        F.lit(0).alias("folio"),
+        F.col("fy_end").alias("entry_date"),
+        to_money(F.greatest("side.amount", zero)).alias("debit"),
+        to_money(F.greatest(-F.col("side.amount"), zero)).alias("credit"),
+    )
+
+
 def open_next_year(entries: DataFrame, books: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Opening lines of every book's next year: the year's account balances
     carried forward, income and expenses (classes 6 and 7) as the year's result,

@@ -8,6 +8,12 @@ from ledgerspark.operators import audit
 from ledgerspark.sources import Tables
 
 
+def audit_ledgers(spark: SparkSession, root: str) -> DataFrame:
+    """Entries and lines that break a bookkeeping rule."""
+    t = Tables(spark, root)
+    return audit.audit_ledgers(t.entries, t.accounts)
+
+
 def find_repeated_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Customer and supplier items entered twice, in the ledger or the batch."""
     t = Tables(spark, root)

@@ -18,16 +18,32 @@ def aged_balances(spark: SparkSession, root: str) -> DataFrame:
     return year_end.aged_balances(t.entries, t.books)
 
 
+def _write_batch(lines: DataFrame, out: str) -> None:
+    """Write new ledger lines under ``out`` as a batch of postings."""
+    # A book has one line for each of its accounts, far fewer than ledger lines.
+    batch = lines.withColumn("seq", F.row_number().over(Window.partitionBy("book_id").orderBy("account")))
+    given = [F.col(f.name) if f.name in batch.columns else F.lit(None) for f in POSTINGS.fields]
+    write_table(batch.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(given, POSTINGS.fields)]), out, "postings")
+
+
 def open_next_year(spark: SparkSession, root: str) -> DataFrame:
     """Write the next year's opening lines to a new folder as a batch of
     postings, and return them."""
     t = Tables(spark, root)
     out = new_work_dir(spark, "opening-lines")
     lines = write_table(year_end.open_next_year(t.entries, t.books), out, "opening_lines")
-    # A book has one line for each of its accounts, far fewer than ledger lines.
-    batch = lines.withColumn("seq", F.row_number().over(Window.partitionBy("book_id").orderBy("account")))
-    given = [F.col(f.name) if f.name in batch.columns else F.lit(None) for f in POSTINGS.fields]
-    write_table(batch.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(given, POSTINGS.fields)]), out, "postings")
+    _write_batch(lines, out)
+    return lines
+
+
+def book_leave_provision(spark: SparkSession, root: str) -> DataFrame:
+    """Write every ledger's paid-leave provision to a new folder as a batch of
+    postings, with a report of payslips that have none, and return its lines."""
+    t = Tables(spark, root)
+    out = new_work_dir(spark, "leave-provision")
+    lines = write_table(year_end.book_leave_provision(t.payslips, t.books), out, "provision_lines")
+    _write_batch(lines, out)
+    write_table(year_end.unvalued_payslips(t.payslips), out, "unvalued_payslips")
     return lines
 
 

@@ -7,7 +7,8 @@ import random
 from tables import d, m, sf_dir, table
 from test_year_end import book, line
 
-from ledgerspark.operators import audit, payroll
+from ledgerspark.operators import audit, payroll, review, year_end
+from ledgerspark.schemas import TABLES
 from ledgerspark.sources import Tables
 
 
@@ -80,3 +81,55 @@ def test_leave_balances_are_carried(spark):
     payslips = table(spark, "payslips", rows + rows[:2])
     assert [tuple(map(str, r))[1:] for r in payroll.leave_carry_over(payslips).collect()] == [("A", "2020-04-01", "10.0000", "8.0000", "8.0000")]
     assert [r.employee_id for r in payroll.conflicting_payslips(payslips).collect()] == ["B"]
+
+
+def test_ledger_faults_are_listed(spark):
+    same = {"folio_line": 10}
+    entries = [
+        line(1, "60100000", "2020-03-01", "10.00", "0.00", voucher="A", **same), line(2, "60100000", "2020-03-01", "10.00", "0.00", line_type="A", **same),
+        line(3, "40100000", "2020-03-01", "0.00", "10.00", voucher="A", **same), line(4, "40100000", "2020-03-01", "0.00", "9.00", line_type="T", **same),
+        line(5, "60100000", "2020-03-02", "7.00", "0.00", **same), line(6, "40100000", "2020-03-02", "0.00", "5.00", voucher="", **same),
+        line(7, "80100000", "2020-03-03", "1.00", "1.00", **same), line(8, "", "2020-03-03", "0.00", "0.00", **same), line(10, "", "2020-03-03", "0.00", "0.00", line_type="A", **same),
+    ]
+    chart = table(spark, "accounts", [{"book_id": 1, "account": a} for a in ("60100000", "40100000", "")])
+    found = audit.audit_ledgers(table(spark, "entries", entries + entries[4:5]), chart)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        (4, "stray_companion", None), (5, "unbalanced", m("2.00")), (7, "invalid_account", None), (7, "unknown_account", None), (8, "invalid_account", None), (10, "stray_companion", None),
+    ]
+
+
+def test_audit_reads_the_accounting_lines_once(spark):
+    tables = Tables(spark, sf_dir("sf0.01"))
+    found = audit.audit_ledgers(tables.entries, tables.accounts)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") >= 2 and "CartesianProduct" not in plan
+
+
+def test_lead_sheets_show_what_lacks_support(spark):
+    entries = [line(1, "61000000", "2020-05-01", "10.00", "0.00"), line(2, "62000000", "2020-05-01", "0.00", "4.00"), line(3, "62000000", "2021-01-01", "0.00", "4.00")]
+    chart = table(spark, "accounts", [{"book_id": 1, "account": "70000000"}, {"book_id": 2, "account": "61000000"}])
+    cycles = table(spark, "cycles", [{"seq": 1, "book_id": 1, "cycle": "D", "cycle_label": "Costs", "account_list": "610 : 615;620 : 629", "last_attachment": 0}])
+    notes = table(spark, "review_notes", [{"book_id": 1, "account": "61000000", "note_type": t, "note_index": i, "file_name": f} for t, i, f in [(3, 1, "a.pdf"), (3, 2, "a.pdf"), (3, 3, "b.pdf"), (3, 4, None), (1, 5, "c.pdf")]])
+    balances = year_end.year_balances(table(spark, "entries", entries + entries[:1]), book(spark), chart)
+    assert sorted(tuple(r)[1:] for r in review.review_lead_sheets(balances, cycles, notes).collect()) == [
+        ("61000000", "D", "Costs", m("10.00"), 2, False), ("62000000", "D", "Costs", m("-4.00"), 0, True), ("70000000", None, None, m("0.00"), 0, False),
+    ]
+
+
+def test_leave_provision_is_booked_from_the_last_month(spark):
+    def slip(book_id: int, month: str, base: str, **more) -> dict:
+        fields = [f.name for f in TABLES["payslips"].fields if f.name not in ("book_id", "period", "employee_id")]
+        return dict.fromkeys(fields, m("0.0000")) | {"book_id": book_id, "period": d(month), "employee_id": "1", "leave_base": m(base)} | more
+
+    books = table(spark, "books", [
+        {"book_id": b, "kind": k, "company_code": c, "fy_end": d("2020-06-30")} for b, k, c in [(1, "DC", "A"), (2, "PAIE", "A"), (3, "PAIE", "A"), (4, "DC", "B"), (5, "PAIE", "B"), (6, "DC", "C")]
+    ])
+    rows = [slip(2, "2020-05-01", "900.0000"), slip(2, "2020-06-01", "100.0500"), slip(2, "2020-07-01", "900.0000"), slip(3, "2020-04-01", "20.0000")]
+    rows += [slip(2, "2020-06-01", "70.0000", employee_id="2", open_amount_taken=None), slip(5, "2020-06-01", "0.0000", open_provision=m("-3.0000"))]
+    found = year_end.book_leave_provision(table(spark, "payslips", rows + rows[1:2]), books)
+    # 10.005 + 2 is rounded to the even cent.
+    assert sorted((r.book_id, r.account, r.debit, r.credit) for r in found.collect()) == [
+        (1, "42820000", m("0.00"), m("12.00")), (1, "64120000", m("12.00"), m("0.00")), (4, "42820000", m("3.00"), m("0.00")), (4, "64120000", m("0.00"), m("3.00")),
+    ]
+    assert [r.employee_id for r in year_end.unvalued_payslips(table(spark, "payslips", rows)).collect()] == ["2"]
