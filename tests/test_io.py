@@ -18,7 +18,7 @@ from ledgerspark.plans.loading import run_sql
 from ledgerspark.sources import SchemaMismatch, load
 from ledgerspark.sources.export import REPORT_HEADER, write_leave_report
 from ledgerspark.sources.tables import read_table
-from tables import d
+from tables import d, table
 
 
 def _rows(df):
@@ -45,6 +45,16 @@ def test_load_refuses_a_retyped_column(spark, scratch_dir):
         load.load_tables(spark, src, os.path.join(scratch_dir, "out"), ("books",))
 
 
+def test_small_tables_of_many_books_are_written_by_many_tasks(spark, scratch_dir):
+    rows = [dict(book_id=n, seq=n, account="60100000", centre="01") for n in range(200)]
+    load.write_by_book(table(spark, "cost_centre_rules", rows), "cost_centre_rules", scratch_dir)
+    files = glob.glob(f"{scratch_dir}/cost_centre_rules.parquet/book_id=*/*.parquet")
+    assert len(files) == 200  # one for each book
+    # A file's name begins with the number of the task that wrote it.
+    tasks = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > tasks // 2
+
+
 def test_caller_sql_with_named_parameters(spark):
     got = run_sql(
         spark,
