@@ -100,12 +100,12 @@ def test_toxicity_on_unseen_texts(spark):
 
 
 def test_copies_leave_room_for_other_texts_to_learn_from(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "LEARNT", 40)
-    learnt, train = [], toxicity.train
-    monkeypatch.setattr(toxicity, "train", lambda texts, *rest: learnt.extend(texts) or train(texts, *rest))
+    monkeypatch.setattr(toxicity, "LEARNT_TOGETHER", 40)
     texts = [(prose(k, 20), "en", k % 2) for k in range(60) for _ in range(30)]
-    toxicity.toxicity_scores(documents(spark, []), spark.createDataFrame(texts, "text string, lang string, toxic int"))
-    assert len(set(learnt)) == len(learnt) > 20
+    learnt = toxicity.distinct_texts(spark.createDataFrame(texts, "text string, lang string, toxic int"))
+    assert rows(learnt) == sorted(set(texts), key=str)
+    portions = list(toxicity._together(learnt.toArrow().to_batches()))
+    assert [len(toxic) for _, toxic in portions] == [40, 20] and all(len(t.places) == len(toxic) for t, toxic in portions)
 
 
 @pytest.mark.parametrize("shared", [13, 4])
@@ -223,16 +223,27 @@ def test_short_near_copies_are_always_found(spark):
     assert all(r.class_id == r.doc_id - r.doc_id % 2 for r in classes)
 
 
-def test_texts_to_learn_from_are_chosen_by_hash(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "LEARNT", 20)
-    texts = [(k, prose(k // 2, 20)) for k in range(200)] + [(300, None), (301, "x" * 60_000), (None, "no id")]
-    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(302)] + [(5, None)], "doc_id long, toxic int")
+def test_texts_to_learn_from_are_chosen_by_hash(spark):
+    texts = [(k, prose(k // 2, 20)) for k in range(200)] + [(300, None), (303, "x" * 60_000), (None, "no id")]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(304)] + [(5, None)], "doc_id long, toxic int")
     chosen, share = toxicity.learnable(documents(spark, texts), labels)
-    learnt = [k for k in range(200) if zlib.crc32(str(k).encode()) % 3 != 1]
+    learnt = {k: t for k, t in texts if t and k is not None and zlib.crc32(str(k).encode()) % 3 != 1}
+    assert 303 in learnt and len(learnt) > 100
     assert share == sum(k % 5 == 0 for k in learnt) / len(learnt)
     found = chosen.collect()
-    assert len(found) == len({(r.text, r.toxic) for r in found}) == 20 and sum(r.toxic for r in found) == 10
-    assert {(r.text, r.toxic) for r in found} <= {(prose(k // 2, 20), int(k % 5 == 0)) for k in learnt}
+    assert len(found) == len({(r.text, r.toxic) for r in found})
+    assert {(r.text, r.toxic) for r in found} == {(t, int(k % 5 == 0)) for k, t in learnt.items()}
+
+
+def test_a_long_text_is_read_in_parts(monkeypatch):
+    model = toxicity.TextClassifier(np.arange(toxicity.BUCKETS), np.random.default_rng(1))
+    texts = toxicity.LabelledTexts([prose(1, 100), ""])
+    word_rows = model.rows(texts.buckets)
+    whole = [model._strongest(word_rows, p) for p in texts.places]
+    monkeypatch.setattr(toxicity, "READ_TOGETHER", 7)
+    for places, (best, begins) in zip(texts.places, whole):
+        parted = model._strongest(word_rows, places)
+        assert np.allclose(parted[0], best) and (parted[1] == begins).all()
 
 
 def test_near_copies_are_found_among_texts_with_a_common_passage(spark):
