@@ -100,43 +100,54 @@ def phrases(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated(table: DataFrame, total: int) -> DataFrame:
     """Of the hashes (binary) of each row (long), those that occur elsewhere
-    too: rows of (row, hashes). Tasks exchange packed hashes, grouped by value;
-    `total` is how many there are."""
+    too: rows of (row, hashes). Tasks exchange packed hashes, first grouped by value
+    and then, those that repeat, by row; `total` is how many there are."""
     groups = max(1, -(-total // COMPARED_TOGETHER))
 
+    def packed(group: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> pa.Table:
+        """The hashes of each group, with their rows."""
+        order = np.argsort(group, kind="stable")
+        found, first = np.unique(group[order], return_index=True)
+        out = []
+        for part in np.split(order, first[1:]) if len(found) else []:
+            used, owner = np.unique(rows[part], return_inverse=True)
+            out.append((used.astype("<i8").tobytes(), owner.astype("<u4").tobytes(), hashes[part].tobytes()))
+        columns = zip(*out) if out else [()] * 3
+        return pa.table([pa.array(found, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], ["part", "rows", "owners", "hashes"])
+
+    def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table[name]]
+        rows = np.concatenate([r[o] for r, o in zip(read("rows", "<i8"), read("owners", "<u4"))])
+        return rows, np.concatenate(read("hashes", "<u8"))
+
+    def group_of(values: np.ndarray) -> np.ndarray:
+        return (_mixed(values) % np.uint64(groups)).astype(np.int64)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [np.frombuffer(x.as_py(), "<u8") for x in batch.column("hashes")]
             hashes = np.concatenate(values)
-            owners = np.repeat(np.arange(len(values), dtype="<u4"), [len(v) for v in values])
-            group = (_mixed(hashes) % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            ends = np.searchsorted(group[order], np.arange(groups + 1))
-            rows = batch.column("row").to_numpy(zero_copy_only=False)
-            out = []
-            for g in range(groups):
-                part = order[ends[g] : ends[g + 1]]
-                if len(part):
-                    used, owner = np.unique(owners[part], return_inverse=True)
-                    out.append((g, rows[used].astype("<i8").tobytes(), owner.astype("<u4").tobytes(), hashes[part].tobytes()))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *[pa.binary()] * 3))], ["part", "rows", "owners", "hashes"])
+            rows = np.repeat(batch.column("row").to_numpy(zero_copy_only=False), [len(v) for v in values])
+            yield from packed(group_of(hashes), rows, hashes).to_batches()
 
     def compare(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table[name]]
-        rows = np.concatenate([r[o] for r, o in zip(read("rows", "<i8"), read("owners", "<u4"))])
-        hashes = np.concatenate(read("hashes", "<u8"))
+        rows, hashes = unpacked(table)
         order = np.argsort(hashes, kind="stable")
         same = hashes[order][1:] == hashes[order][:-1]
         again = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-        again = again[np.argsort(rows[again], kind="stable")]
-        owners, first = np.unique(rows[again], return_index=True)
-        found = [np.unique(h).tobytes() for h in np.split(hashes[again], first[1:])] if len(owners) else []
+        rows, hashes = rows[again], hashes[again]
+        return packed(group_of(rows.astype(np.uint64)), rows, hashes)
+
+    def gather(table: pa.Table) -> pa.Table:
+        rows, hashes = unpacked(table)
+        order = np.lexsort((hashes, rows))
+        owners, first = np.unique(rows[order], return_index=True)
+        found = [np.unique(h).tobytes() for h in np.split(hashes[order], first[1:])]
         return pa.table({"row": pa.array(owners, pa.int64()), "hashes": pa.array(found, pa.binary())})
 
-    dealt = table.select("row", "hashes").mapInArrow(deal, "part int, rows binary, owners binary, hashes binary")
-    found = dealt.groupBy("part").applyInArrow(compare, "row long, hashes binary")
-    return found.groupBy("row").agg(F.aggregate(F.collect_list("hashes"), F.lit(b""), lambda x, y: F.concat(x, y)).alias("hashes"))
+    kind = "part int, rows binary, owners binary, hashes binary"
+    repeats = table.select("row", "hashes").mapInArrow(deal, kind).groupBy("part").applyInArrow(compare, kind)
+    return repeats.groupBy("part").applyInArrow(gather, "row long, hashes binary")
 
 
 def _digest(words: list[str]) -> str:

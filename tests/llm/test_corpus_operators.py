@@ -372,6 +372,20 @@ def test_repeats_are_removed_exactly(spark):
     assert rows(repeated_passages.remove_repeats(documents(spark, texts))) == sorted(expected, key=str)
 
 
+def test_repeated_hashes_return_packed(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMPARED_TOGETHER", 50)
+    own = np.random.default_rng(5)
+    hashes = {k: own.integers(0, 4000, 30).astype("<u8") for k in range(60)}
+    table = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in hashes.items()], "row long, hashes binary")
+    found = repeated_passages.repeated(table, sum(map(len, hashes.values())))
+    times = Counter(x for v in hashes.values() for x in v.tolist())
+    expected = {k: sorted({x for x in v.tolist() if times[x] > 1}) for k, v in hashes.items()}
+    assert {r.row: np.frombuffer(r.hashes, "<u8").tolist() for r in found.collect()} == {k: v for k, v in expected.items() if v}
+    # A row for each text and group of hashes would grow with the square of the corpus.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInArrow") == 2 and "collect_list" not in plan
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     empty = lambda schema: spark.createDataFrame([], schema)
