@@ -8,7 +8,8 @@ near-duplicates if the aligned k-mers are at least SIMILARITY of all distinct on
 Classes are the connected components of these links.
 
 Equal texts are sketched into one node. Inside a bucket of candidates, all are
-first compared with one member chosen at random; only those that this leaves in
+first compared with one member chosen at random, unless a larger bucket has
+already put both in one class; only those that this leaves in
 different classes are compared with each other, so a large group of copies
 costs few comparisons and no link between classes is lost. Where a common
 passage puts many unlike texts in a bucket, only those are compared that share
@@ -245,13 +246,20 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     # Buckets of the same texts mostly choose the same ones, so few pairs differ.
     turn = F.xxhash64("node", F.pmod("tuple", F.lit(CHOICES)))
     shared = buckets.groupBy("tuple").agg(F.count("*").alias("n"), F.min_by(F.struct("node", "n_kmers"), turn).alias("chosen")).where("n > 1")
-    buckets = written(buckets.join(shared.drop("n"), "tuple"), "candidate-buckets")
+    buckets = written(buckets.join(shared, "tuple"), "candidate-buckets")
 
     alike = lambda x, y: (F.col(x) >= SIMILARITY * F.col(y)) & (F.col(y) >= SIMILARITY * F.col(x))
-    pairs = buckets.where((F.col("node") != F.col("chosen.node")) & alike("n_kmers", "chosen.n_kmers"))
-    pairs = pairs.select(F.greatest("node", "chosen.node").alias("a"), F.least("node", "chosen.node").alias("b")).distinct()
-    links = written(_verified(pairs, texts), "near-links")
-    classes = connected(links)
+    both = lambda x, y: (F.greatest(x, y).alias("a"), F.least(x, y).alias("b"))
+    others = buckets.where((F.col("node") != F.col("chosen.node")) & alike("n_kmers", "chosen.n_kmers")).select("node", F.col("chosen.node").alias("chosen"), "n")
+    # The text chosen in a node's largest bucket mostly settles its class, so that few other pairs are left.
+    first = others.groupBy("node").agg(F.max_by("chosen", F.struct("n", "chosen")).alias("chosen"))
+    first = written(first.select(*both("node", "chosen")).distinct(), "candidate-pairs")
+    classes = connected(written(_verified(first, texts), "near-links"))
+    others = others.join(classes, "node", "left").join(classes.toDF("chosen", "chosen_component"), "chosen", "left")
+    others = others.where(F.coalesce("component", "node") != F.coalesce("chosen_component", "chosen")).select(*both("node", "chosen")).distinct()
+    others = written(others.join(first, ["a", "b"], "left_anti"), "candidate-pairs")
+    classes = connected(classes.toDF("a", "b").unionAll(written(_verified(others, texts), "near-links")))
+    pairs = first.unionAll(others)
 
     # What this leaves in different classes of one bucket is compared with each other.
     placed = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))

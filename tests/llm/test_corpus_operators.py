@@ -372,6 +372,16 @@ def test_repeats_are_removed_exactly(spark):
     assert rows(repeated_passages.remove_repeats(documents(spark, texts))) == sorted(expected, key=str)
 
 
+def test_near_copies_are_compared_about_once_each(spark, monkeypatch):
+    base, texts, compared = prose(1, 150).split(), [], []
+    for k in range(140):
+        texts.append((k, " ".join([*base[:k], f"other{k}", *base[k + 1 :]])))
+    verified = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, rows: compared.append(pairs.count()) or verified(pairs, rows))
+    classes = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.class_id for r in classes} == {0} and sum(compared) <= len(texts)
+
+
 def test_repeated_hashes_return_packed(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "COMPARED_TOGETHER", 50)
     own = np.random.default_rng(5)
