@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from ledgerspark.llm.remembered import forget_rare
 from ledgerspark.llm.tables import corpus_table, written
 from ledgerspark.llm.tokens import REMEMBERED_WORDS, TextEncoder, tokenizer_path
 
@@ -37,8 +38,8 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 TEXTS = 256
 #: A block of documents is full when it holds this many different links of documents.
 BLOCK_LINKS = 1_000_000
-#: Windows remembered by one worker before it starts afresh (about 400 bytes each).
-REMEMBERED_WINDOWS = 300_000
+#: Windows remembered by one worker before it forgets the rare ones (about 400 bytes each).
+REMEMBERED_WINDOWS = 150_000
 #: Room for a pair as one number: the product of both vocabularies' sizes.
 PAIR_BITS = 48
 #: What the piece vocabulary writes for a space.
@@ -82,8 +83,7 @@ class PieceEncoder(dict):
         return [array("I", ids).tobytes() for ids in self._model.encode(texts, num_threads=1)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
+        forget_rare(self, REMEMBERED_WORDS)
         split = [text.split(" ") if self._by_word and PIECE_SPACE not in text else [""] for text in texts]
         split = [words if all(words) else None for words in split]
         new = list(set().union(*[words for words in split if words]).difference(self))
@@ -101,14 +101,17 @@ class Alignments(dict):
         for token_bytes, last in ((a_bytes, "|"), (b_bytes, ";")):
             names = np.array([[f"{i}{end}" for i in range(len(token_bytes))] for end in (",", last)], object)
             self._sides.append((token_bytes, np.array([len(t) for t in token_bytes]), names))
-        self.clear()
-
-    def clear(self) -> None:
-        super().clear()
         self.groups: list[str] = []
         self.bytes: list[bytes] = []
         self.n_groups, self.first, self.n_links, self.pairs = array("q"), array("q"), array("q"), array("q")
 
+    def forget_rare(self, most: int) -> None:
+        forget_rare(self, most)
+        if len(self) < len(self.first):
+            del self.pairs[self.first[len(self)] :]
+            for known in (self.groups, self.bytes, self.n_groups, self.first, self.n_links):
+                del known[len(self) :]
+
     def numbers(self, windows: list[tuple[bytes, bytes]]) -> np.ndarray:
         """The number of each window; new ones are aligned together."""
         found = list(map(self.get, windows))
@@ -171,8 +174,7 @@ class Aligner:
         """Per text the number of its tokens in both vocabularies (two rows); all
         windows in order; and per text how many of them it has. A text that its
         tokens don't spell has neither tokens nor windows."""
-        if len(self.windows) > REMEMBERED_WINDOWS:
-            self.windows.clear()
+        self.windows.forget_rare(REMEMBERED_WINDOWS)
         texts = [t or "" for t in texts]
         expected = [b" " + t.encode() if t else b"" for t in texts]
         sizes = np.array([len(e) for e in expected])

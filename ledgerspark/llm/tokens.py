@@ -16,10 +16,12 @@ import string
 
 from tokenizers import Tokenizer, pre_tokenizers
 
+from ledgerspark.llm.remembered import forget_rare
+
 #: Composition and lower case of letters before this one don't depend on context.
 LATIN_END = "ɐ"
-#: Words remembered by one worker before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 600_000
+#: Words remembered by one worker before it forgets the rare ones (about 200 bytes each).
+REMEMBERED_WORDS = 250_000
 
 _encoders: dict[str, "TextEncoder"] = {}
 
@@ -107,6 +109,5 @@ class TextEncoder(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text is an empty one."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
+        forget_rare(self, REMEMBERED_WORDS)
         return [self._encoded(text) if text else b"" for text in texts]

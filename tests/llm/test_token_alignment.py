@@ -84,3 +84,17 @@ def test_windows_are_remembered(monkeypatch):
 
 def test_no_documents_give_no_rows(spark):
     assert token_alignment.aligned_tokens(documents(spark, []), *PATHS).count() == 0
+
+
+def test_frequent_windows_stay_remembered(monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED_WINDOWS", 10)
+    own = token_alignment.Aligner(*PATHS)
+    own.align(["the first words of a text"])
+    own.align([" ".join(f"rare{n}" for n in range(50))])
+    text = "the first words come again, then rare7 and rare49"
+    numbers, windows, _ = own.align([text])
+    fresh = token_alignment.Aligner(*PATHS)
+    assert 5 <= len(own.windows) <= 20 and windows[:3].tolist() == [0, 1, 2]
+    expected, its_windows, _ = fresh.align([text])
+    told = lambda aligner, found: [(aligner.windows.groups[w], aligner.windows.bytes[w], aligner.windows.n_links[w]) for w in found]
+    assert (numbers == expected).all() and told(own, windows) == told(fresh, its_windows)
