@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected
+from ledgerspark.llm.remembered import forget_rare
 from ledgerspark.llm.tables import corpus_table, text_key, written
 
 KMER_WORDS, SIMILARITY = 5, 0.8
@@ -49,6 +50,8 @@ CHOICES = 4
 #: Counters of k-mers, which tell rare from common ones.
 COUNTERS = 1 << 20
 TEXTS = 256
+#: Words whose hashes one worker remembers before it forgets the rare ones.
+REMEMBERED_WORDS = 250_000
 WORD = re.compile(r"\w+")
 _RANDOM = np.random.default_rng(11).integers(1, 2**63, (3, max(HASHES, KMER_WORDS)), dtype=np.uint64) | np.uint64(1)
 
@@ -57,8 +60,7 @@ class _WordHashes(dict):
     """Word to a 64-bit hash, remembered."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
+        forget_rare(self, REMEMBERED_WORDS)
         self[word] = value = int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
         return value
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructType
 
+from ledgerspark.llm.remembered import forget_rare
 from ledgerspark.llm.tables import corpus_table, text_key, written
 
 #: Rounds of learning, and passes of a task over its texts in each.
@@ -46,7 +47,7 @@ CALIBRATED_FROM, THRESHOLDS = 20, (0.5, 0.9)
 #: Of so many parts of the labelled texts, one is for calibration.
 PARTS_CHECKED = 5
 TEXTS = 128
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 WORD = re.compile(r"\w+")
 
 
@@ -118,8 +119,10 @@ class TextClassifier:
 
     def _look_up(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Places of the texts' words in `_vectors`, whose row 0 is a gap."""
-        if not self._words or len(self._words) > REMEMBERED_WORDS:
+        if not self._words:
             self._words, self._vectors = {"": 0}, np.zeros((1, DIMENSIONS))
+        forget_rare(self._words, REMEMBERED_WORDS)
+        self._vectors = self._vectors[: len(self._words)]
         new = list({w for t in texts for w in t}.difference(self._words))
         if new:
             self._words.update(zip(new, range(len(self._words), len(self._words) + len(new))))
