@@ -602,14 +602,14 @@ def post_entries(
     too (after the cost-centre line); ``reject_invalid_accounts`` refuses
     such postings, which then use no id.
 
-    The numbering uses the prepared batch several times. ``keep`` may write a
-    table under a name and return the written copy, so that the batch is read
-    and prepared once.
+    The numbering uses the prepared batch several times, and the new accounts
+    have several uses too. ``keep`` may write a table under a name and return the
+    written copy, so that the batch is read and prepared once.
     """
     judged = keep(with_acceptance(postings, books), "judged_postings")
     accepted = judged.filter("accepted").drop("accepted", "reason")
     prepared = keep(_prepared(accepted, cost_centre_rules, both_companions), "prepared_postings")
-    created = create_accounts(prepared.select("book_id", "account"), accounts, books)
+    created = keep(create_accounts(prepared.select("book_id", "account"), accounts, books), "new_accounts")
     refused_accounts = created.filter(~F.col("created")).select(
         "book_id", "account", F.lit(INVALID_ACCOUNT).alias("reason")
     )

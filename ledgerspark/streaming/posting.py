@@ -28,6 +28,7 @@ Layout under ``out_root``::
     rejected/batch=n          refused postings with their reason
     accounts/batch=n          chart rows created by batch n
     refused_accounts/batch=n  account numbers that could not be created
+    steps/.../batch=n         batch n judged and prepared, and its new accounts
     marks/ids/batch=n         (book_id, last_entry_id) raised by batch n
     marks/lines/batch=n       (book_id, journal, period, last_line) raised by batch n
     marks/ids/batch=-1 ...    the starting ledger's marks
@@ -145,7 +146,12 @@ def post_micro_batch(
         ),
         lines.join(batch_books, "book_id", "left_semi"),
     )
-    result = posting.post_entries(postings, t.books, None, chart, t.cost_centre_rules, marks=marks)
+
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        _write(table, out_root, f"steps/{name}", batch_id)
+        return spark.read.schema(table.schema).parquet(_batch_dir(out_root, f"steps/{name}", batch_id))
+
+    result = posting.post_entries(postings, t.books, None, chart, t.cost_centre_rules, marks=marks, keep=keep)
     # The marks are taken from the written lines, so they agree with them
     # even if the batch's plan were evaluated again.
     _write(posting.ledger_rows(result.lines, entered_at(), keep=("seq",)), out_root, "lines", batch_id)

@@ -88,3 +88,16 @@ def test_starting_marks_are_written_once(spark, scratch_dir):
     assert not stream._has_starting_marks(spark, scratch_dir)
     stream.write_starting_marks(spark, sf_dir("sf0.001"), scratch_dir)
     assert stream._has_starting_marks(spark, scratch_dir)
+
+
+def test_a_batch_is_prepared_once(spark, scratch_dir):
+    root = sf_dir("sf0.001")
+    postings = Tables(spark, root).postings
+    stream.write_starting_marks(spark, root, scratch_dir)
+    stream.post_micro_batch(spark, postings, 0, root, scratch_dir, lambda: dt.datetime(2021, 1, 1))
+    step = lambda name: spark.read.parquet(f"{scratch_dir}/steps/{name}/batch=0")
+    assert step("judged_postings").count() == postings.count()
+    accounting = stream.posted_lines(spark, scratch_dir).filter("line_type = 'E'")
+    assert step("prepared_postings").count() == accounting.count()
+    created = spark.read.parquet(f"{scratch_dir}/accounts/batch=0")
+    assert step("new_accounts").filter("created").count() == created.count()
