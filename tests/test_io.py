@@ -18,6 +18,7 @@ from ledgerspark.plans.loading import run_sql
 from ledgerspark.sources import SchemaMismatch, load
 from ledgerspark.sources.export import REPORT_HEADER, write_leave_report
 from ledgerspark.sources.tables import read_table
+from ledgerspark.storage import session_setting
 from tables import d, table
 
 
@@ -55,6 +56,16 @@ def test_small_tables_of_many_books_are_written_by_many_tasks(spark, scratch_dir
     assert len({os.path.basename(f).split("-")[1] for f in files}) > tasks // 2
 
 
+def test_tables_of_many_books_are_written_by_more_tasks_than_cores(spark, scratch_dir):
+    rows = [dict(book_id=n, seq=n, account="60100000", centre="01") for n in range(200)]
+    cores = spark.sparkContext.defaultParallelism
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(4 * cores)):
+        load.write_by_book(table(spark, "cost_centre_rules", rows), "cost_centre_rules", scratch_dir)
+    files = glob.glob(f"{scratch_dir}/cost_centre_rules.parquet/book_id=*/*.parquet")
+    assert len(files) == 200
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 2 * cores
+
+
 def test_caller_sql_with_named_parameters(spark):
     got = run_sql(
         spark,
