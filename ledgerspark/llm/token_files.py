@@ -49,7 +49,9 @@ FILE_SCHEMA = (
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their frequencies, scaled to 2**SCALE_BITS, each
     at least 1."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << SCALE_BITS
     scaled = np.maximum(1, counts * total // max(1, counts.sum()))
     spare = total - int(scaled.sum())
@@ -72,10 +74,14 @@ class Coder:
         self.symbols, self.frequencies = symbols, frequencies.astype(np.uint64)
         self.starts = np.concatenate([[0], np.cumsum(self.frequencies)[:-1]]).astype(np.uint64)
         self._slots: np.ndarray | None = None
+        self._by_id: tuple[np.ndarray, np.ndarray] | None = None
 
     def encode(self, ids: np.ndarray) -> bytes:
-        where = np.searchsorted(self.symbols, ids)
-        frequency, start = self.frequencies[where], self.starts[where]
+        if self._by_id is None:
+            self._by_id = tuple(np.zeros(int(self.symbols[-1]) + 1, np.uint64) for _ in range(2))
+            for known, values in zip(self._by_id, (self.frequencies, self.starts)):
+                known[self.symbols] = values
+        frequency, start = (known[ids] for known in self._by_id)
         limit = ((LEAST >> SCALE) << WORD) * frequency
         steps = -(-len(ids) // LANES)
         states = np.full(LANES, LEAST)
