@@ -239,21 +239,23 @@ def tax_audit_lines(entries: DataFrame, books: DataFrame, accounts: DataFrame, d
     lines = _within_year(dated_lines(entries, ["journal", "voucher", "label"], deduplicated), settings)
     control = _control_account()
     lines = lines.select(
-        "book_id", "entry_id", "journal", "entry_date", F.coalesce(control, "account").alias("general_account"),
-        F.when(control.isNotNull(), F.col("account")).otherwise("").alias("party_account"),
+        "book_id", "entry_id", "account", "journal", "entry_date", F.coalesce(control, "account").alias("general_account"),
+        F.when(control.isNotNull(), F.col("account")).otherwise("").alias("party_account"), control.isNotNull().alias("is_party"),
         text(F.col("voucher")).alias("voucher"), text(F.col("label")).alias("label"), "debit", "credit",
     )
-    labels = account_labels(accounts)
-    for side in ("general", "party"):
-        names = labels.select("book_id", F.col("account").alias(f"{side}_account"), F.col("account_label").alias(f"{side}_label"))
-        lines = lines.join(names, ["book_id", f"{side}_account"], "left")
     numbers = _numbered_entries(lines)
+    # A chart may be large, so no task holds all labels; a book has only two control accounts.
+    labels = account_labels(accounts).select("book_id", "account", "account_label")
+    controls = F.array(_control("supplier_control", DEFAULT_SUPPLIER_CONTROL), _control("customer_control", DEFAULT_CUSTOMER_CONTROL))
+    control_labels = labels.join(settings.select("book_id", F.explode(controls).alias("account")), ["book_id", "account"], "left_semi")
+    control_labels = control_labels.select("book_id", F.col("account").alias("general_account"), F.col("account_label").alias("control_label"))
+    lines = lines.join(labels.hint("merge"), ["book_id", "account"], "left").join(control_labels, ["book_id", "general_account"], "left")
     same_journal = F.col("journal").eqNullSafe(F.col("entry_journal"))
     keys = ["book_id", "entry_date", "voucher"]
     numbered = lines.alias("l").join(numbers.alias("n"), [F.col(f"l.{k}") == F.col(f"n.{k}") for k in keys] + [same_journal])
     return numbered.select(
         "l.book_id", "entry_id", F.col("entry_number").cast("bigint").alias("entry_number"), "journal", "l.entry_date", "general_account",
-        text(F.col("general_label")).alias("general_label"), "party_account",
-        F.when(F.col("party_account") == "", "").otherwise(text(F.col("party_label"))).alias("party_label"),
+        text(F.when(F.col("is_party"), F.col("control_label")).otherwise(F.col("account_label"))).alias("general_label"), "party_account",
+        F.when(F.col("party_account") == "", "").otherwise(text(F.col("account_label"))).alias("party_label"),
         "l.voucher", "label", "debit", "credit",
     )

@@ -9,7 +9,7 @@ from ledgerspark.operators import balance_history, open_items, year_end
 from ledgerspark.schemas import POSTINGS
 from ledgerspark.sources import Tables
 from ledgerspark.sources.export import write_audit_files
-from ledgerspark.storage import new_work_dir, write_table
+from ledgerspark.storage import new_work_dir, shuffles_sized_for, write_table
 
 
 def aged_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -52,8 +52,9 @@ def tax_audit_file(spark: SparkSession, root: str) -> DataFrame:
     return its lines."""
     t = Tables(spark, root)
     out = new_work_dir(spark, "tax-audit")
-    lines = write_table(year_end.tax_audit_lines(t.entries, t.books, t.accounts), out, "lines")
-    write_audit_files(lines, f"{out}/files")
+    with shuffles_sized_for(t.entries):
+        lines = write_table(year_end.tax_audit_lines(t.entries, t.books, t.accounts), out, "lines")
+        write_audit_files(lines, f"{out}/files")
     return lines
 
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
 from glob import glob
 
 import pytest
+from pyspark.sql import functions as F
 from tables import d, m, sf_dir, table
+from test_plans import plan_text
 
 from ledgerspark.operators import maintenance, year_end
 from ledgerspark.plans import maintenance as jobs
 from ledgerspark.sources.delimited import delimited_path, read_delimited, write_delimited
 from ledgerspark.sources.export import write_audit_files
 from ledgerspark.sources.tables import read_table
+from ledgerspark.storage import SHUFFLED_FROM_EACH, shuffles_sized_for
 
 
 def book(spark):
@@ -75,6 +79,20 @@ def test_audit_files_hold_one_line_per_field_set(spark, scratch_dir):
     ]
 
 
+def test_audit_lines_meet_the_chart_without_a_copy_of_it_in_each_task(spark):
+    entries, books, accounts = (read_table(spark, sf_dir("sf0.001"), n) for n in ("entries", "books", "accounts"))
+    plan = plan_text(year_end.tax_audit_lines(entries, books, accounts))
+    assert re.search(r"SortMergeJoin.*\nLeft keys \[2\]: \[book_id#\d+L, account#\d+\]", plan)
+
+
+@pytest.mark.parametrize("parts", [2, 7])
+def test_shuffles_have_more_partitions_for_larger_tables(spark, parts):
+    rows = spark.range(100).repartition(parts)
+    with shuffles_sized_for(rows):
+        plan = plan_text(rows.groupBy(F.col("id") % 10).count())
+    assert f", {SHUFFLED_FROM_EACH * parts})" in plan
+
+
 def test_delimited_text_keeps_every_value(spark, scratch_dir):
     labels = [None, "", " a ", 'say "x", y', "back\\slash\\", "two\r\nlines", "0012", "é;\t|", "#", "\\N", "null"]
     rows = table(spark, "entries", [line(k, "1", "2020-02-03", "0.10", "0.00", label=v) for k, v in enumerate(labels)])
