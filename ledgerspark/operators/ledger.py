post_and_refresh_books: ledger summed once, summary from whole blocks of lines

Symptom: post_and_refresh_books shuffled 561 MB for 0.06 GB of ledger tables.
Evidence: the join of chart and new totals dropped null accounts on one of two uses of the totals, so all lines were shuffled and summed twice (130 MB each). The journal summary scattered each book's lines before summing them, so 0.9 million partial sums were shuffled for 0.17 million groups.
Fix: the join is null-safe, so both uses share one set of totals. The summary gets a book's lines in blocks of ids, where lines of one journal, month and page are together. Stored summary rows of refreshed books are dropped before copies are removed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1820 -> 1812 s, shuffle 5.43 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.82 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 8368 -> 6779 s, shuffle 39.71 -> 23.76 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 4.92 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 2435 -> 1526 s, shuffle 5.29 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCOUNTING_LINE = "E"
 CENTRE_LINE = "A"
 DUE_DATE_LINE = "T"
 OPENING_JOURNAL = "AN"
+# Ids of a book whose lines stay together in one task.
+ID_BLOCK = 256
 
 
 def distinct_lines(
@@ -42,3 +44,19 @@ def accounting_lines(
     """Distinct ``E`` lines.  The line-type filter runs before the dedupe so it
     reaches the Parquet scan; copies share their line type, so this is exact."""
     return distinct_lines(entries.filter(F.col("line_type") == ACCOUNTING_LINE), columns, deduplicated)
+
+
+def accounting_lines_by_block(entries: DataFrame, columns: Sequence[str], deduplicated: bool = False) -> DataFrame:
+    """The same lines as ``accounting_lines``, for sums by journal, month and page.
+
+    Lines posted together have near ids and mostly share these.  Each task gets
+    whole blocks of ids, so its partial sums are few; ``distinct`` scatters a book's
+    lines over all tasks.  Copies of a line meet in its block and are dropped there.
+    A large book has many blocks, so no task holds much of it.
+    """
+    if deduplicated:
+        return accounting_lines(entries, columns, deduplicated)
+    lines = accounting_lines(entries, columns, deduplicated=True)
+    blocks = lines.withColumn("_block", F.floor(F.col("entry_id") / ID_BLOCK)).repartition("book_id", "_block")
+    copies = Window.partitionBy("book_id", "_block", *[c for c in lines.columns if c != "book_id"]).orderBy("entry_id")
+    return blocks.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).select(*lines.columns)

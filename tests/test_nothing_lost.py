@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from tables import d, m, sf_dir, table
 
-from ledgerspark.operators import balances, documents, maintenance, review
+from ledgerspark.operators import balances, documents, maintenance, review, summary
 from ledgerspark.plans import ledger, payroll
 from ledgerspark.plans import maintenance as jobs
 from ledgerspark.plans import review as review_jobs
@@ -78,6 +78,21 @@ def test_lines_without_an_account_are_counted(spark):
     assert found == {None: 1, "60100000": 1}
 
 
+def test_accounts_without_a_number_keep_their_stored_totals(spark):
+    entries = table(spark, "entries", [line(1, "2020-05-01", account=None), line(2, "2020-05-01")])
+    accounts = table(spark, "accounts", [{"book_id": 1, "account": a, "debit": m("7.00"), "entry_count": 7} for a in (None, "60100000", "60200000")])
+    for zero_missing, left in ((False, 7), (True, 0)):
+        chart = maintenance.refresh_account_balances(accounts, entries, book(spark), zero_missing)
+        assert {r.account: (r.debit, r.entry_count) for r in chart.collect()} == {None: (left, left), "60100000": (10, 1), "60200000": (left, left)}
+
+
+def test_the_summary_counts_copies_once_and_other_lines_of_an_id_apart(spark):
+    changed = [line(1, "2020-05-01", debit=m("5.00")), line(None, "2020-05-01"), line(None, "2020-05-01"), line(None, "2020-05-01", account=None)]
+    entries = table(spark, "entries", [line(i, "2020-05-01") for i in (1, 1, 255, 256, 256, 257)] + changed)
+    (row,) = summary.journal_summary(entries, book(spark)).collect()
+    assert (row.line_count, row.debit_class67) == (7, m("55.00"))
+
+
 def written_by(spark, job, *tables: str, size: str = "sf0.001") -> tuple:
     """The job's result and the tables of the one folder it made."""
     root = checkpoint_root(spark).removeprefix("file:")

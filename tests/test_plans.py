@@ -56,14 +56,26 @@ def test_journal_summary_scans_the_ledger_once(spark):
     assert len(scans) == 1
 
 
-def test_reconciling_balances_scans_the_ledger_twice(spark):
-    from ledgerspark.plans import maintenance
-
+def ledger_scans(spark, make) -> int:
     # Adaptive plans show a reused exchange only once they have run.
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        text = plan_text(maintenance.reconcile_balances(spark, sf_dir("sf0.001")))
+        text = plan_text(make())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    scans = [line for line in text.splitlines() if line.startswith("Location:") and "entries.parquet" in line]
-    assert len(scans) == 2
+    return len([line for line in text.splitlines() if line.startswith("Location:") and "entries.parquet" in line])
+
+
+def test_reconciling_balances_scans_the_ledger_twice(spark):
+    from ledgerspark.plans import maintenance
+
+    assert ledger_scans(spark, lambda: maintenance.reconcile_balances(spark, sf_dir("sf0.001"))) == 2
+
+
+def test_refreshing_balances_sums_the_ledger_once(spark):
+    from ledgerspark.operators import maintenance
+    from ledgerspark.sources import Tables
+
+    t = Tables(spark, sf_dir("sf0.001"))
+    # One scan for the totals and one for the ids of books that hold lines.
+    assert ledger_scans(spark, lambda: maintenance.refresh_account_balances(t.accounts, t.entries, t.books)) == 2
