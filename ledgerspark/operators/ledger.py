@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCOUNTING_LINE = "E"
@@ -46,17 +46,25 @@ def accounting_lines(
     return distinct_lines(entries.filter(F.col("line_type") == ACCOUNTING_LINE), columns, deduplicated)
 
 
-def accounting_lines_by_block(entries: DataFrame, columns: Sequence[str], deduplicated: bool = False) -> DataFrame:
-    """The same lines as ``accounting_lines``, for sums by journal, month and page.
+def id_block() -> Column:
+    """The block of ids that a line belongs to; lines without an id share one."""
+    return F.coalesce(F.floor(F.col("entry_id") / ID_BLOCK), F.lit(-1))
 
-    Lines posted together have near ids and mostly share these.  Each task gets
-    whole blocks of ids, so its partial sums are few; ``distinct`` scatters a book's
-    lines over all tasks.  Copies of a line meet in its block and are dropped there.
-    A large book has many blocks, so no task holds much of it.
+
+def accounting_lines_by_block(
+    entries: DataFrame, columns: Sequence[str], deduplicated: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
+    """The same lines as ``accounting_lines`` with their ``id_block``; those of a
+    book with the same block and ``within`` columns are in one task.
+
+    Lines posted together have near ids and mostly share journal, month and page, so
+    partial sums by these are few; ``distinct`` scatters a book's lines over all
+    tasks.  Copies of a line meet in its block and are dropped there.  A large book
+    or account has many blocks, so no task holds much of it.
     """
+    lines = accounting_lines(entries, columns, deduplicated=True).withColumn("id_block", id_block())
     if deduplicated:
-        return accounting_lines(entries, columns, deduplicated)
-    lines = accounting_lines(entries, columns, deduplicated=True)
-    blocks = lines.withColumn("_block", F.floor(F.col("entry_id") / ID_BLOCK)).repartition("book_id", "_block")
-    copies = Window.partitionBy("book_id", "_block", *[c for c in lines.columns if c != "book_id"]).orderBy("entry_id")
-    return blocks.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).select(*lines.columns)
+        return lines
+    together = ["book_id", *within, "id_block"]
+    copies = Window.partitionBy(*together, *[c for c in lines.columns if c not in together]).orderBy("entry_id")
+    return lines.repartition(*together).withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import first_char, no_date_to_null, to_money
 from ledgerspark.operators.balances import account_labels
 from ledgerspark.operators.books import DEFAULT_CUSTOMER_CONTROL, DEFAULT_SUPPLIER_CONTROL, LEDGER_KIND, PAYROLL_KIND, book_settings
-from ledgerspark.operators.ledger import OPENING_JOURNAL, accounting_lines
+from ledgerspark.operators.ledger import OPENING_JOURNAL, accounting_lines, accounting_lines_by_block, id_block
 from ledgerspark.operators.payroll import leave_provision
 
 # Accounts that take the year's result: a loss and a profit.
@@ -25,10 +25,16 @@ GENERAL_LEVEL = 4
 # Age classes of unpaid charges, oldest first, with the least days overdue.
 AGES = [("overdue_over_90", 91), ("overdue_61_90", 61), ("overdue_31_60", 31), ("overdue_1_30", 1), ("not_due", None)]
 
+# Columns that every use of dated lines reads.
+DATED_COLUMNS = ["account", "period", "day", "debit", "credit"]
+
 
 def dated_lines(entries: DataFrame, columns: list[str], deduplicated: bool = False) -> DataFrame:
     """Distinct ``E`` lines with their own date as ``entry_date``."""
-    lines = accounting_lines(entries, ["account", "period", "day", "debit", "credit", *columns], deduplicated)
+    return _dated(accounting_lines(entries, [*DATED_COLUMNS, *columns], deduplicated))
+
+
+def _dated(lines: DataFrame) -> DataFrame:
     return lines.withColumn("entry_date", F.date_add("period", F.col("day") - 1)).drop("period", "day")
 
 
@@ -236,20 +242,26 @@ def tax_audit_lines(entries: DataFrame, books: DataFrame, accounts: DataFrame, d
     number, general account and, for customers and suppliers, party account."""
     settings = book_settings(books).drop("company_name")
     text = lambda c: F.coalesce(c, F.lit(""))
-    lines = _within_year(dated_lines(entries, ["journal", "voucher", "label"], deduplicated), settings)
+    # A copy has the id of its line, so entries are the same with copies left in.
+    stored = _within_year(dated_lines(entries, ["journal", "voucher"], deduplicated=True), settings)
+    numbers = _numbered_entries(stored.withColumn("voucher", text(F.col("voucher"))))
+    lines = accounting_lines_by_block(entries, [*DATED_COLUMNS, "journal", "voucher", "label"], deduplicated, within=["account"])
+    lines = _within_year(_dated(lines), settings)
     control = _control_account()
     lines = lines.select(
-        "book_id", "entry_id", "account", "journal", "entry_date", F.coalesce(control, "account").alias("general_account"),
+        "book_id", "entry_id", "id_block", "account", "journal", "entry_date", F.coalesce(control, "account").alias("general_account"),
         F.when(control.isNotNull(), F.col("account")).otherwise("").alias("party_account"), control.isNotNull().alias("is_party"),
         text(F.col("voucher")).alias("voucher"), text(F.col("label")).alias("label"), "debit", "credit",
     )
-    numbers = _numbered_entries(lines)
     # A chart may be large, so no task holds all labels; a book has only two control accounts.
     labels = account_labels(accounts).select("book_id", "account", "account_label")
     controls = F.array(_control("supplier_control", DEFAULT_SUPPLIER_CONTROL), _control("customer_control", DEFAULT_CUSTOMER_CONTROL))
     control_labels = labels.join(settings.select("book_id", F.explode(controls).alias("account")), ["book_id", "account"], "left_semi")
     control_labels = control_labels.select("book_id", F.col("account").alias("general_account"), F.col("account_label").alias("control_label"))
-    lines = lines.join(labels.hint("merge"), ["book_id", "account"], "left").join(control_labels, ["book_id", "general_account"], "left")
+    # Labels go to the blocks of lines that use them, which are fewer and narrower than lines.
+    used = accounting_lines(entries, ["account"], deduplicated=True).select("book_id", "account", id_block().alias("id_block")).distinct()
+    block_labels = used.join(labels.hint("merge"), ["book_id", "account"])
+    lines = lines.join(block_labels.hint("merge"), ["book_id", "account", "id_block"], "left").join(control_labels, ["book_id", "general_account"], "left")
     same_journal = F.col("journal").eqNullSafe(F.col("entry_journal"))
     keys = ["book_id", "entry_date", "voucher"]
     numbered = lines.alias("l").join(numbers.alias("n"), [F.col(f"l.{k}") == F.col(f"n.{k}") for k in keys] + [same_journal])
