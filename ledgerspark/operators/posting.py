@@ -266,20 +266,24 @@ def _prepared(accepted: DataFrame, cost_centre_rules: DataFrame, both_companions
     return centred.withColumn("lines", companion_count(F.col("centre"), F.col("due_date"), both_companions))
 
 
-def ledger_marks(entries: DataFrame, books: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def ledger_marks(
+    entries: DataFrame, keep: Callable[[DataFrame, str], DataFrame] = lambda table, name: table
+) -> tuple[DataFrame, DataFrame]:
     """High-water marks of a ledger: (book_id, last_entry_id) and
-    (book_id, journal, period, last_line), restricted to the ``books``
-    (book_id) given.
+    (book_id, journal, period, last_line).
 
     Both come from one aggregate of the ledger by (book, journal, month),
-    combined before its shuffle; the per-book maxima are re-aggregated from
-    those few rows per book, so the ledger is scanned once.  A long-running
-    poster keeps these marks instead of rescanning the ledger.
+    combined before its shuffle, so that no ledger line is shuffled; the
+    per-book maxima are re-aggregated from those few rows per book.  ``keep`` may
+    write these rows and return the written copy; else each use scans the ledger.
+    A long-running poster keeps these marks instead of rescanning the ledger.
     """
-    scoped = entries if books is None else entries.join(books.select("book_id").distinct(), "book_id", "left_semi")
-    per_month = scoped.groupBy("book_id", "journal", "period").agg(
-        F.max("entry_id").cast("bigint").alias("last_entry_id"),
-        F.max("folio_line").cast("bigint").alias("last_line"),
+    per_month = keep(
+        entries.groupBy("book_id", "journal", "period").agg(
+            F.max("entry_id").cast("bigint").alias("last_entry_id"),
+            F.max("folio_line").cast("bigint").alias("last_line"),
+        ),
+        "ledger_marks",
     )
     ids = per_month.groupBy("book_id").agg(F.max("last_entry_id").alias("last_entry_id"))
     lines = per_month.select("book_id", "journal", "period", "last_line")
@@ -300,7 +304,7 @@ def number_postings(
     else from the ledger ``entries``.
     """
     if marks is None:
-        marks = ledger_marks(entries, prepared)
+        marks = ledger_marks(entries)
     ids, folios = marks
     with_ids = rows_before(
         prepared, ["book_id"], ["seq"], "_lines_before", weight=F.col("lines"), bucket_width=bucket_width
@@ -623,7 +627,7 @@ def post_entries(
         ).withColumn("reason", F.lit(INVALID_ACCOUNT))
         rejected = rejected.unionByName(refused_postings.select(*rejected.columns))
         prepared = prepared.join(invalid, ["book_id", "account"], "left_anti")
-    numbered = number_postings(prepared, entries, bucket_width, marks)
+    numbered = number_postings(prepared, entries, bucket_width, marks or ledger_marks(entries, keep))
     return PostingResult(
         lines=emit_lines(numbered, both_companions),
         rejected=rejected,

@@ -179,7 +179,8 @@ def run_posting(
 ) -> posting.PostingResult:
     """Post the batch under ``root`` and write the outcome under ``out_root``.
 
-    The judged and the prepared batch are written once and numbered from there.
+    The judged and the prepared batch and the ledger's last ids and line numbers are
+    written once, and the batch is numbered from there.
     The new lines are written next (that write is the materialisation),
     then appended from the written copy to ``<out_root>/entries.parquet``
     partitioned by book; created accounts are appended to the chart copy and

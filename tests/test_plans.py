@@ -79,3 +79,19 @@ def test_refreshing_balances_sums_the_ledger_once(spark):
     t = Tables(spark, sf_dir("sf0.001"))
     # One scan for the totals and one for the ids of books that hold lines.
     assert ledger_scans(spark, lambda: maintenance.refresh_account_balances(t.accounts, t.entries, t.books)) == 2
+
+
+def test_posting_reads_the_ledger_only_for_its_marks(spark, scratch_dir):
+    from ledgerspark.operators import posting
+    from ledgerspark.sources import Tables
+    from ledgerspark.storage import write_table
+
+    t, made = Tables(spark, sf_dir("sf0.001")), {}
+
+    def keep(table, name):
+        made[name] = plan_text(table)
+        return write_table(table, scratch_dir, name)
+
+    lines = posting.post_entries(t.postings, t.books, t.entries, t.accounts, t.cost_centre_rules, keep=keep).lines
+    assert "entries.parquet" not in plan_text(lines)
+    assert made["ledger_marks"].count("entries.parquet") == 1 and "Join" not in made["ledger_marks"]
